@@ -359,7 +359,7 @@ def run_series(
     `carry_previous`, the last row of the previous series in key order is
     placed ahead of each series as a halo row (ORD 0) carrying those
     columns, so `lag` on a series' first row reaches across the boundary."""
-    layout = layout or Layout()
+    layout = layout or Layout.from_session(df.sparkSession)
     k, i = spec.key, spec.row_id
     long_keys = find_long_series(df, spec, layout)
 

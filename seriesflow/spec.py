@@ -47,6 +47,17 @@ class Layout:
     scan_block: int = 1024
     direct_quantile_rows: int = 1 << 20
 
+    @classmethod
+    def from_session(cls, spark) -> "Layout":
+        """Layout with any field overridden by a session setting
+        `seriesflow.layout.<field>` (for example `seriesflow.layout.chunk_rows`)."""
+        values = {}
+        for name in cls.__dataclass_fields__:
+            v = spark.conf.get(f"seriesflow.layout.{name}", None)
+            if v:
+                values[name] = int(v)
+        return cls(**values)
+
     def __post_init__(self) -> None:
         if self.chunk_rows <= self.halo_rows:
             raise ValueError("chunk_rows must exceed halo_rows")
