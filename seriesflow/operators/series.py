@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seriesflow.operators.quantiles import exact_percentiles, usable
+from seriesflow.session import checkpoint_root
 from seriesflow.spec import Layout, SeriesSpec
 
 STEP = "_step"  # 1-based position of a row within its series
@@ -425,9 +426,16 @@ def _long_part(df, spec, long_keys, build, layout, long_prev=None, firsts=()) ->
         first_rows = numbered.where(F.col(STEP) == 1).select(k, *[F.col(c).alias(f"_first_{c}") for c in firsts])
         with_halo = with_halo.join(F.broadcast(first_rows), k, "left")
 
+    # The chunked rows feed both passes and every summary below; a reliable
+    # checkpoint stores them once instead of renumbering for each use.
+    checkpoint_root(df.sparkSession)
+    with_halo = with_halo.checkpoint(eager=True)
+
     # Pass 1: collect the increments this build needs summarised per chunk.
     ctx1 = SeriesContext(spec, layout, collecting=True)
     pass1 = build(ctx1, _prepare(ctx1, with_halo, dedupe=False)).where(~F.col(HALO))
+    kept = [c for c in pass1.columns if c.startswith("_in_")]
+    pass1 = pass1.select(k, spec.row_id, STEP, CHUNK, *kept).checkpoint(eager=True)
 
     keyed = [k, CHUNK]
     carry_tables: list[DataFrame] = []
