@@ -25,6 +25,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from seriesflow.operators.order_stats import prefix_medians
 from seriesflow.operators.quantiles import exact_percentiles, usable
 from seriesflow.session import checkpoint_root
 from seriesflow.spec import Layout, SeriesSpec
@@ -512,41 +513,15 @@ def _long_part(df, spec, long_keys, build, layout, long_prev=None, firsts=()) ->
         pct = exact_percentiles(pass1, [k], c, [p], [f"_total_{n}"], layout)
         result = result.join(F.broadcast(pct), k, "left")
     for n, c in ctx1.running_medians.items():
-        med = running_medians(pass1, spec, c, f"_total_{n}")
+        med = running_medians(pass1, spec, c, f"_total_{n}", layout)
         result = result.join(med, [k, spec.row_id], "left")
     return result
 
 
-def running_medians(rows: DataFrame, spec: SeriesSpec, c: str, name: str) -> DataFrame:
+def running_medians(rows: DataFrame, spec: SeriesSpec, c: str, name: str, layout: Layout) -> DataFrame:
     """Exact median of `c` over each prefix of a long series, keyed by row id.
 
-    The running median of a prefix depends on every earlier value, so each
-    long series is scanned in order by one task that keeps the values seen
-    so far sorted (O(n log n) comparisons). Short series never come here."""
-    k, i = spec.key, spec.row_id
-    schema = f"{k} long, {i} long, {name} double"
-
-    def scan(pdf):
-        import bisect
-
-        import numpy as np
-        import pandas as pd
-
-        pdf = pdf.sort_values(STEP)
-        seen: list[float] = []
-        out = np.empty(len(pdf))
-        vals = pdf[c].to_numpy(dtype="float64")
-        count = 0
-        for j, v in enumerate(vals):
-            if not np.isnan(v):
-                bisect.insort(seen, v)
-                count += 1
-            if count == 0:
-                out[j] = np.nan
-            elif count % 2:
-                out[j] = seen[count // 2]
-            else:
-                out[j] = (seen[count // 2 - 1] + seen[count // 2]) / 2.0
-        return pd.DataFrame({k: pdf[k].to_numpy(), i: pdf[i].to_numpy(), name: out})
-
-    return rows.select(k, i, STEP, c).groupBy(k).applyInPandas(scan, schema)
+    The rows of a long series are never gathered: the medians are looked up
+    by a distributed descent over value codes (see `order_stats`)."""
+    return prefix_medians(rows, spec.key, STEP, c, spec.row_id, name, block=layout.chunk_rows,
+                          scan_block=layout.scan_block)
