@@ -521,7 +521,52 @@ def _long_part(df, spec, long_keys, build, layout, long_prev=None, firsts=()) ->
 def running_medians(rows: DataFrame, spec: SeriesSpec, c: str, name: str, layout: Layout) -> DataFrame:
     """Exact median of `c` over each prefix of a long series, keyed by row id.
 
-    The rows of a long series are never gathered: the medians are looked up
-    by a distributed descent over value codes (see `order_stats`)."""
-    return prefix_medians(rows, spec.key, STEP, c, spec.row_id, name, block=layout.chunk_rows,
-                          scan_block=layout.scan_block)
+    A long series of at most `layout.direct_quantile_rows` rows is scanned
+    in step order by one task keeping two heaps (O(n log n), memory bounded
+    by that size). Longer series are never gathered: their medians come
+    from a distributed descent over value codes (see `order_stats`)."""
+    k, i = spec.key, spec.row_id
+    sizes = rows.groupBy(k).agg(F.count(F.lit(1)).alias("_n"))
+    big_keys = sizes.where(F.col("_n") > layout.direct_quantile_rows).select(k)
+    small = rows.join(big_keys, k, "left_anti")
+    out = _scan_medians(small, spec, c, name)
+    if big_keys.limit(1).count():
+        big = rows.join(big_keys, k, "left_semi")
+        out = out.unionByName(prefix_medians(big, k, STEP, c, i, name, block=layout.chunk_rows,
+                                             scan_block=layout.scan_block))
+    return out
+
+
+def _scan_medians(rows: DataFrame, spec: SeriesSpec, c: str, name: str) -> DataFrame:
+    """Running medians of series small enough for one task, by two heaps:
+    a max-heap of the lower half and a min-heap of the upper half."""
+    k, i = spec.key, spec.row_id
+    schema = f"{k} long, {i} long, {name} double"
+
+    def scan(pdf):
+        import heapq
+
+        import numpy as np
+        import pandas as pd
+
+        pdf = pdf.sort_values(STEP)
+        vals = pd.to_numeric(pdf[c], errors="coerce").to_numpy(dtype="float64")
+        out = np.full(len(vals), np.nan)
+        lower: list[float] = []
+        upper: list[float] = []
+        for j, v in enumerate(vals):
+            if not np.isnan(v):
+                if lower and v > -lower[0]:
+                    heapq.heappush(upper, v)
+                else:
+                    heapq.heappush(lower, -v)
+                if len(lower) > len(upper) + 1:
+                    heapq.heappush(upper, -heapq.heappop(lower))
+                elif len(upper) > len(lower):
+                    heapq.heappush(lower, -heapq.heappop(upper))
+            n = len(lower) + len(upper)
+            if n:
+                out[j] = -lower[0] if n % 2 else 0.5 * -lower[0] + 0.5 * upper[0]
+        return pd.DataFrame({k: pdf[k].to_numpy(), i: pdf[i].to_numpy(), name: out})
+
+    return rows.select(k, i, STEP, usable(c).alias(c)).groupBy(k).applyInPandas(scan, schema)

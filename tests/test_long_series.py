@@ -22,13 +22,20 @@ CASES = [
 ]
 
 
-@pytest.fixture()
-def short_chunks(spark):
-    spark.conf.set("seriesflow.layout.chunk_rows", "64")
-    spark.conf.set("seriesflow.layout.scan_block", "4")
+SETTINGS = {
+    "in_memory": {"chunk_rows": "64", "scan_block": "4"},
+    "distributed": {"chunk_rows": "64", "scan_block": "4", "direct_quantile_rows": "100"},
+}
+
+
+@pytest.fixture(params=sorted(SETTINGS))
+def short_chunks(spark, request):
+    names = [f"seriesflow.layout.{f}" for f in SETTINGS[request.param]]
+    for f, v in SETTINGS[request.param].items():
+        spark.conf.set(f"seriesflow.layout.{f}", v)
     yield
-    spark.conf.unset("seriesflow.layout.chunk_rows")
-    spark.conf.unset("seriesflow.layout.scan_block")
+    for name in names:
+        spark.conf.unset(name)
 
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
