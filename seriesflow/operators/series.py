@@ -182,6 +182,14 @@ class SeriesContext:
     def _own(c: str) -> Column:
         return F.when(~F.col(HALO), F.col(c))
 
+    def _short_only(self, c: str) -> Column:
+        """The column on rows of short series only. Percentile windows read
+        this, so on long rows, whose values come from the distributed
+        totals, they hold no values and cost nothing."""
+        if not self.has_long:
+            return self._own(c)
+        return F.when(~F.col(HALO) & ~F.col(LONG), F.col(c))
+
     @staticmethod
     def _keep(df: DataFrame, name: str, c: str) -> tuple[DataFrame, str]:
         """Copies an input column under a reserved name, so the first pass can
@@ -241,7 +249,7 @@ class SeriesContext:
             df, c = self._keep(df, name, c)
             self.percentiles[name] = (c, p)
             return self._placeholder(df, name)
-        whole = F.percentile(usable(self._own(c)), float(p)).over(self.whole)
+        whole = F.percentile(usable(self._short_only(c)), float(p)).over(self.whole)
         return df.withColumn(name, self._long_or(name, whole))
 
     def decayed(self, df: DataFrame, name: str, inc: str, d: float) -> DataFrame:
@@ -311,7 +319,7 @@ class SeriesContext:
             df, c = self._keep(df, name, c)
             self.running_medians[name] = c
             return self._placeholder(df, name)
-        short = F.percentile(usable(self._own(c)), 0.5).over(self.cum)
+        short = F.percentile(usable(self._short_only(c)), 0.5).over(self.cum)
         return df.withColumn(name, self._long_or(name, short))
 
 
@@ -387,7 +395,9 @@ def run_series(
         if prev is not None:
             parts.append(prev.join(long_keys.select(k), k, "left_anti"))
             long_prev = prev.join(long_keys.select(k), k, "left_semi").withColumn(LONG, F.lit(True))
-        parts.append(_long_part(df, spec, long_keys, build, layout, long_prev, firsts))
+        # Stored once, so the final pass reads prepared long rows rather than
+        # re-planning every chunk summary, scan and join.
+        parts.append(_long_part(df, spec, long_keys, build, layout, long_prev, firsts).checkpoint(eager=True))
 
     rows = parts[0]
     for p in parts[1:]:
