@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from seriesflow.llm.components import connected_components
-from seriesflow.llm.storage import stored
+from seriesflow.llm.storage import settled, stored
 
 WORDS = 5
 REGISTERS = 128
@@ -142,6 +142,10 @@ def near_copies(documents: DataFrame) -> DataFrame:
     text, or one without words, is linked with nothing. Repeated rows are returned as
     often as they come; other columns are ignored.
     """
+    return settled(lambda: _near_copies(documents), "near-copies")
+
+
+def _near_copies(documents: DataFrame) -> DataFrame:
     texts = documents.select("doc_id", "text")
     docs = stored(texts.mapInPandas(_sketch, "doc_id long, n long, same binary, sketch binary"), "near-copies")
     # equal sets are one class, named by its smallest doc_id

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seriesflow.llm.storage import stored
+from seriesflow.llm.storage import settled, stored
 
 SPAN = 100  # bytes
 GRAM = 24  # bytes of an anchor
@@ -127,17 +127,8 @@ def _remove(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"]).astype({"doc_id": "Int64"})
 
 
-def remove_repeated_passages(documents: DataFrame) -> DataFrame:
-    """Each document (doc_id, text) without the bytes of any 100-byte string that also
-    starts earlier: in a smaller doc_id, or further up in the same document.
-
-    Returns doc_id, n_bytes, n_removed, n_spans (runs removed), kept_sha256 and kept, the
-    remaining bytes in UTF-8, which may end within a character. Null texts are empty.
-    Strings are judged on the texts as they came. Rows that repeat a doc_id count as the
-    same place; other columns are ignored.
-    """
-    texts = documents.select("doc_id", "text")
-    known = texts.filter("doc_id IS NOT NULL")
+def repeated_runs(known: DataFrame) -> DataFrame:
+    """For each doc_id the runs of windows, by first and last start, that came before."""
     found = known.mapInPandas(_stretches, "anchor long, around long, first int, last int, doc_id long")
     place = F.struct("doc_id", "first")
     firsts = found.groupBy("anchor", "around").agg(F.min(F.struct("doc_id", "first", "last")).alias("at"), F.count("*").alias("n"))
@@ -151,7 +142,20 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     repeated = windows.groupBy("window").agg(F.min(place).alias("at"), F.count("*").alias("n")).filter("n > 1").drop("n")
     single = windows.join(repeated, "window").filter(place != F.col("at")).select("doc_id", "first", F.col("first").alias("last"))
 
-    runs = again.unionByName(single).groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("again"))
+    return again.unionByName(single).groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("again"))
+
+
+def remove_repeated_passages(documents: DataFrame) -> DataFrame:
+    """Each document (doc_id, text) without the bytes of any 100-byte string that also
+    starts earlier: in a smaller doc_id, or further up in the same document.
+
+    Returns doc_id, n_bytes, n_removed, n_spans (runs removed), kept_sha256 and kept, the
+    remaining bytes in UTF-8, which may end within a character. Null texts are empty.
+    Strings are judged on the texts as they came. Rows that repeat a doc_id count as the
+    same place; other columns are ignored.
+    """
+    texts = documents.select("doc_id", "text")
+    runs = settled(lambda: repeated_runs(texts.filter("doc_id IS NOT NULL")), "repeated-passages")
     shape = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
     return texts.join(runs, "doc_id", "left").select("doc_id", "text", "again").mapInPandas(_remove, shape)
 

@@ -1,19 +1,43 @@
 """Tables that a job writes once and reads several times.
 
-They lie in a new folder under the shared checkpoint root, so any executor can
-read them and a lost executor costs no recomputation beyond the stage at hand.
+They lie in new folders under the shared checkpoint root, so any executor can read them
+and a lost executor costs no recomputation beyond the stage at hand.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from seriesflow.session import work_dir
 
+_open: list[list[str]] = []  # folders made within each `settled` call that is under way
+
 
 def stored(df: DataFrame, job: str) -> DataFrame:
     """`df` written as Parquet under the shared work folder and read back."""
     spark = df.sparkSession
-    path = f"{work_dir(spark, job)}/table"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    folder = work_dir(spark, job)
+    if _open:
+        _open[-1].append(folder)
+    df.write.parquet(f"{folder}/table")
+    return spark.read.schema(df.schema).parquet(f"{folder}/table")
+
+
+def settled(build: Callable[[], DataFrame], job: str) -> DataFrame:
+    """The stored result of `build`. The tables that `build` stored on the way, all of
+    them in folders of their own, are removed once the result is written."""
+    made: list[str] = []
+    _open.append(made)
+    try:
+        result = build()
+    finally:
+        _open.pop()
+    spark = result.sparkSession
+    result = stored(result, job)
+    hadoop = spark.sparkContext._jsc.hadoopConfiguration()
+    for folder in made:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(hadoop).delete(path, True)
+    return result
