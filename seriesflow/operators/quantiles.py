@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from itertools import islice
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ from seriesflow.spec import Layout
 
 _BUCKETS = 1024
 _MAX_ROUNDS = 200
+GROUPS_AT_ONCE = 1000  # large groups resolved together
 
 
 def usable(c) -> F.Column:
@@ -59,22 +61,20 @@ def exact_percentiles(
         F.count("_v").alias("_n"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi")
     )
     big = sizes.where(F.col("_n") > layout.direct_quantile_rows)
-    big_rows = big.limit(layout.max_long_series + 1).collect()
-    if len(big_rows) > layout.max_long_series:
-        raise ValueError("too many groups above the direct quantile size")
 
     def direct(frame: DataFrame) -> DataFrame:
         return frame.groupBy(*g).agg(
             *[F.percentile("_v", float(p)).alias(n) for p, n in zip(probs, names)]
         )
 
-    if not big_rows:
+    out = None
+    rows = big.toLocalIterator()
+    while batch := list(islice(rows, GROUPS_AT_ONCE)):
+        part = _select_large(df.sparkSession, base, g, batch, probs, names, layout)
+        out = part if out is None else out.unionByName(part)
+    if out is None:
         return direct(base)
-
-    big_keys = F.broadcast(df.sparkSession.createDataFrame(big_rows, big.schema).select(*g))
-    small_part = direct(base.join(big_keys, g, "left_anti"))
-    large_part = _select_large(df.sparkSession, base, g, big_rows, probs, names, layout)
-    return small_part.unionByName(large_part)
+    return direct(base.join(big.select(*g), g, "left_anti")).unionByName(out)
 
 
 def _select_large(spark, base, g, big_rows, probs, names, layout) -> DataFrame:
@@ -87,7 +87,8 @@ def _select_large(spark, base, g, big_rows, probs, names, layout) -> DataFrame:
         positions[key] = [float(p) * (n - 1) for p in probs]
         for pos in positions[key]:
             for rank in {math.floor(pos), math.ceil(pos)}:
-                targets[(key, rank)] = [row["_lo"], row["_hi"], 0, None, n]
+                settled = row["_lo"] if row["_lo"] == row["_hi"] else None
+                targets[(key, rank)] = [row["_lo"], row["_hi"], 0, settled, n]
 
     group_types = [base.schema[c].dataType for c in g]
     target_schema = T.StructType(

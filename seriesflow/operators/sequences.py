@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seriesflow.session import work_dir
 from seriesflow.spec import BREATH, SeriesSpec
 
 
@@ -21,13 +22,16 @@ class SeriesLengthError(ValueError):
 
 
 def check_lengths(df: DataFrame, length: int, spec: SeriesSpec = BREATH, show: int = 20) -> None:
-    """Fails, naming offending series, when any series' distinct row count
-    differs from `length`."""
+    """Fails when any series' distinct row count differs from `length`. The error
+    gives their number, the first `show` of them and the table that lists all."""
     counts = df.select(spec.key, spec.row_id).distinct().groupBy(spec.key).agg(F.count(F.lit(1)).alias("n_rows"))
-    bad = counts.where(F.col("n_rows") != length).orderBy(spec.key).limit(show).collect()
-    if bad:
-        named = ", ".join(f"{r[spec.key]} ({r['n_rows']} rows)" for r in bad)
-        raise SeriesLengthError(f"series with a length other than {length}: {named}")
+    path = f"{work_dir(df.sparkSession, 'series_lengths')}/offending"
+    counts.where(F.col("n_rows") != length).write.parquet(path)
+    bad = df.sparkSession.read.schema(counts.schema).parquet(path)
+    total = bad.count()
+    if total:
+        first = ", ".join(f"{r[spec.key]} ({r['n_rows']} rows)" for r in bad.orderBy(spec.key).limit(show).collect())
+        raise SeriesLengthError(f"{total} series with a length other than {length}, all listed in {path}: {first}")
 
 
 def pack_sequences(

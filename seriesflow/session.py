@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -35,12 +36,14 @@ def local_session(
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by `spark.checkpoint.dir`.
 
-    On a cluster this setting names storage every executor can reach. When it
-    is unset (a local run or a test) a fresh local folder is created and set.
+    On a cluster this setting names storage every executor can reach, and it
+    must be set. In a local run without it a fresh local folder is created.
     """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
+        if not re.match(r"local(\[|$)", sc.master):
+            raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
         root = tempfile.mkdtemp(prefix="seriesflow-")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
@@ -51,8 +54,7 @@ def work_dir(spark: SparkSession, job: str) -> str:
     """A new folder for one run of `job` under the shared checkpoint root."""
     root = checkpoint_root(spark)
     path = os.path.join(root, "work", f"{job}-{uuid.uuid4().hex[:12]}")
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
+    _file_system(spark, path).mkdirs(_hadoop_path(spark, path))
     return path
 
 
@@ -61,14 +63,39 @@ def job_dir(spark: SparkSession, job: str) -> str:
     so that a job can resume from what an earlier run completed."""
     root = checkpoint_root(spark)
     path = os.path.join(root, "jobs", job)
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
+    _file_system(spark, path).mkdirs(_hadoop_path(spark, path))
     return path
 
 
+def _hadoop_path(spark: SparkSession, path: str):
+    return spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+
+
+def _file_system(spark: SparkSession, path: str):
+    return _hadoop_path(spark, path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether `path` exists on whatever file system it names."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+    return bool(_file_system(spark, path).exists(_hadoop_path(spark, path)))
+
+
+def mark_complete(spark: SparkSession, folder: str) -> None:
+    """Leaves a mark in `folder` once everything in it has been written."""
+    path = os.path.join(folder, "_COMPLETE")
+    _file_system(spark, path).create(_hadoop_path(spark, path), True).close()
+
+
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether `mark_complete` was reached for `folder`."""
+    return path_exists(spark, os.path.join(folder, "_COMPLETE"))
+
+
+def table_identity(spark: SparkSession, path: str) -> str:
+    """The names, sizes and times of a table's files, which change with its data."""
+    files = _file_system(spark, path).listFiles(_hadoop_path(spark, path), True)
+    found = []
+    while files.hasNext():
+        f = files.next()
+        found.append(f"{f.getPath().getName()}:{f.getLen()}:{f.getModificationTime()}")
+    return "|".join(sorted(found))
