@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriesflow.functions.columns import fill_signal
+from seriesflow.operators.sequences import pack_parts
 from seriesflow.operators.sequences import pack_sequences as pack
 from seriesflow.operators.sequences import unpack_sequences as unpack
 from seriesflow.sources.readings import read_table
@@ -19,6 +20,12 @@ def pack_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack(df, SEQUENCE_FEATURES, "pressure", "u_out")
 
 
+def pack_sequence_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each training breath as records of at most 80 readings, whatever its length."""
+    df = fill_signal(read_table(spark, data_dir, "breath_train"), ["u_in", "pressure"])
+    return pack_parts(df, SEQUENCE_FEATURES, "pressure", "u_out")
+
+
 def packed_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     df = fill_signal(read_table(spark, data_dir, "breath_test")).withColumn("pressure", F.lit(0.0))
     return pack(df, SEQUENCE_FEATURES, "pressure", "u_out")

@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seriesflow.operators.series import run_series
+from seriesflow.operators.windows import add_step
 from seriesflow.session import work_dir
 from seriesflow.spec import BREATH, SeriesSpec
 
@@ -66,6 +68,35 @@ def pack_sequences(
     )
 
 
+def pack_parts(
+    df: DataFrame, features: Sequence[str], target: str, flag: str, size: int = 80, spec: SeriesSpec = BREATH
+) -> DataFrame:
+    """As `pack_sequences`, with each series cut into parts of `size` rows, so
+    no record grows with the series. The last part holds what is left. Rows are
+    numbered by the series pass, which never holds a long series in one task."""
+    k, i = spec.key, spec.row_id
+    columns = list(dict.fromkeys([*features, target, flag]))
+    rows = run_series(df, spec, lambda ctx, d: add_step(ctx, d, "_step"), [*columns, "_step"])
+    step = F.struct(
+        F.col("_step").alias("s"),
+        F.col(i).alias("i"),
+        F.array(*[F.col(c).cast("double") for c in features]).alias("x"),
+        F.col(target).cast("double").alias("y"),
+        F.col(flag).cast("long").alias("f"),
+    )
+    part = F.floor((F.col("_step") - 1) / size).cast("int").alias("part")
+    packed = rows.groupBy(k, part).agg(F.array_sort(F.collect_list(step)).alias("steps"))
+    return packed.select(
+        k,
+        "part",
+        F.col("steps.i").alias("ids"),
+        F.col("steps.x").alias("features"),
+        F.col("steps.y").alias("target"),
+        F.col("steps.f").alias("phase"),
+        F.size("steps").alias("n_steps"),
+    )
+
+
 def unpack_sequences(packed: DataFrame, features: Sequence[str], spec: SeriesSpec = BREATH) -> DataFrame:
     """One row per array position: row id, key, 1-based step and the named
     feature columns taken from the feature matrix."""

@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TRAIN_SCHEMA = T.StructType(
@@ -55,12 +56,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """A CSV table with a header; types are inferred unless `schema` is given."""
-    reader = spark.read.option("header", "true")
-    if schema is not None:
-        return reader.schema(schema).csv(path)
-    return reader.option("inferSchema", "true").csv(path)
+def load_csv(spark: SparkSession, path: str, schema: T.StructType, quarantine: str) -> DataFrame:
+    """The rows of the CSV files in `path`, each with a header line, in the types
+    of `schema`. Lines that don't fit the schema are no rows; they go to a new table
+    at `quarantine`, with their full text in `line` beside what could be parsed."""
+    damaged = "_damaged"
+    reader = spark.read.option("header", "true").option("columnNameOfCorruptRecord", damaged).option("columnPruning", "false")
+    rows = reader.schema(T.StructType([*schema.fields, T.StructField(damaged, T.StringType())])).csv(path)
+    rows.where(F.col(damaged).isNotNull()).withColumnRenamed(damaged, "line").write.parquet(quarantine)
+    return rows.where(F.col(damaged).isNull()).select(*schema.names)
 
 
 def write_csv(df: DataFrame, path: str, order_by: list[str] | None = None, single_file: bool = False) -> str:

@@ -29,3 +29,17 @@ def test_wrong_length_is_an_error(spark):
     df = spark.createDataFrame([(1, 1, 0.0), (2, 1, 0.1), (3, 2, 0.0)], "id long, breath_id long, time_step double")
     with pytest.raises(SeriesLengthError, match="2 \\(1 rows\\)"):
         check_lengths(df, 2)
+
+
+def test_parts_join_to_the_whole_record(spark, small_dir):
+    from seriesflow.jobs import sequences
+
+    whole = {r["breath_id"]: r for r in sequences.pack_sequences(spark, small_dir).collect()}
+    parts = {}
+    for r in sorted(sequences.pack_sequence_parts(spark, small_dir).collect(), key=lambda r: (r["breath_id"], r["part"])):
+        parts.setdefault(r["breath_id"], []).append(r)
+    assert parts.keys() == whole.keys()
+    for k, own in parts.items():
+        assert [r["n_steps"] for r in own[:-1]] == [80] * (len(own) - 1) and 1 <= own[-1]["n_steps"] <= 80
+        for c in ("ids", "features", "target", "phase"):
+            assert sum((r[c] for r in own), []) == whole[k][c]
