@@ -200,6 +200,17 @@ def test_one_of_similar_lines_stays(spark):
     assert [found[i]["n_removed"] for i in range(7)] == [0, 1, 1, 0, 0, 0, 2]
 
 
+def test_similar_lines_within_a_crowded_block_are_linked(spark):
+    # all hashes share their first block; lines 4 and 7, 5 and 6 are alike, the outer keys like none
+    lines = {k: " ".join(words(12, 100 + k)) for k in range(1, 10)}
+    lines[7], lines[6] = lines[4] + "s", "x" + lines[5]
+    texts = spark.createDataFrame([(k, line) for k, line in lines.items()], "doc_id long, text string")
+    distinct = [(k, [77] + [1 << k] * 7, (k, 0)) for k in lines]
+    distinct = spark.createDataFrame(distinct, "key long, blocks array<int>, first struct<doc_id: long, line: int>")
+    links = {tuple(r) for r in repeated_lines.similar_lines(texts, distinct).collect()}
+    assert links == {(4, 7), (5, 6)}
+
+
 def test_other_evidence_decides_where_the_text_cannot(spark):
     kinds = {"xx": "abcde", "yy": "vwxyz"}
     docs = [(i, " ".join(words(80, i, kinds[k])), k) for i, k in enumerate(["xx", "yy"] * 30)]
