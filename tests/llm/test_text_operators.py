@@ -205,8 +205,8 @@ def test_similar_lines_within_a_crowded_block_are_linked(spark):
     lines = {k: " ".join(words(12, 100 + k)) for k in range(1, 10)}
     lines[7], lines[6] = lines[4] + "s", "x" + lines[5]
     texts = spark.createDataFrame([(k, line) for k, line in lines.items()], "doc_id long, text string")
-    distinct = [(k, [77] + [1 << k] * 7, (k, 0)) for k in lines]
-    distinct = spark.createDataFrame(distinct, "key long, blocks array<int>, first struct<doc_id: long, line: int>")
+    distinct = [(k, ([77] + [1 << k] * 7, len(line)), (k, 0)) for k, line in lines.items()]
+    distinct = spark.createDataFrame(distinct, "key long, hash struct<blocks: array<int>, size: int>, first struct<doc_id: long, line: int>")
     links = {tuple(r) for r in repeated_lines.similar_lines(texts, distinct).collect()}
     assert links == {(4, 7), (5, 6)}
 
