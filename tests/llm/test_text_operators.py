@@ -200,13 +200,27 @@ def test_one_of_similar_lines_stays(spark):
     assert [found[i]["n_removed"] for i in range(7)] == [0, 1, 1, 0, 0, 0, 2]
 
 
+def test_lines_with_letters_changed_throughout_are_removed(spark):
+    rng, lines, copies = random.Random(6), [], []
+    for i in range(150):
+        line = " ".join(words(rng.randint(5, 100), 1000 + i)).ljust(20, "z")
+        copy = list(line)  # with up to a tenth of its characters changed, dropped or doubled
+        for at in rng.sample(range(len(line)), max(1, int(len(line) * rng.choice([0, 0.05, 0.09])))):
+            copy[at] = rng.choice(["q", "", 2 * copy[at]]) if line[at] != " " else " "
+        lines.append(line)
+        copies.append("".join(copy))
+    found = rows(repeated_lines.drop_repeated_lines(documents(spark, lines + copies)))
+    assert [found[i]["n_removed"] for i in range(300)] == [0] * 150 + [1] * 150
+
+
 def test_similar_lines_within_a_crowded_block_are_linked(spark):
     # all hashes share their first block; lines 4 and 7, 5 and 6 are alike, the outer keys like none
     lines = {k: " ".join(words(12, 100 + k)) for k in range(1, 10)}
     lines[7], lines[6] = lines[4] + "s", "x" + lines[5]
     texts = spark.createDataFrame([(k, line) for k, line in lines.items()], "doc_id long, text string")
-    distinct = [(k, ([77] + [1 << k] * 7, len(line)), (k, 0)) for k, line in lines.items()]
-    distinct = spark.createDataFrame(distinct, "key long, hash struct<blocks: array<int>, size: int>, first struct<doc_id: long, line: int>")
+    letters = dict(zip(lines, repeated_lines.line_hashes(list(lines.values()))[1].tolist()))
+    distinct = [(k, ([77] + [1 << k] * 7, len(line), letters[k]), (k, 0)) for k, line in lines.items()]
+    distinct = spark.createDataFrame(distinct, "key long, hash struct<blocks: array<int>, size: int, letters: array<int>>, first struct<doc_id: long, line: int>")
     links = {tuple(r) for r in repeated_lines.similar_lines(texts, distinct).collect()}
     assert links == {(4, 7), (5, 6)}
 
