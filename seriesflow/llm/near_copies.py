@@ -85,10 +85,10 @@ def plausible(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray, do
         return more * np.log(only_a) + less * np.log(only_b) + same * np.log(np.maximum(j, 1e-9))
 
     most = np.minimum(u / v, v / u)  # the similarity when one set holds the other
-    grid = np.linspace(0.01, 1.0, 100)[:, None] * most
-    values = likelihood(grid)
-    high = np.where(grid >= np.minimum(LEAST, most), values, -np.inf).max(axis=0)
-    return (most >= LEAST - 1e-9) & (high >= values.max(axis=0) - doubt)
+    least = np.minimum(LEAST, most)
+    steps = np.linspace(0.0, 1.0, 101)[:, None]
+    high = likelihood(least + steps * (most - least)).max(axis=0)
+    return (most >= LEAST - 1e-9) & (high >= likelihood(steps * least).max(axis=0) - doubt)
 
 
 def _sketch(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

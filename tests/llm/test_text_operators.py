@@ -98,6 +98,17 @@ def test_near_copies_equal_brute_force(spark):
     assert [(found[i]["n_shingles"], found[i]["component_id"]) for i in range(len(TEXTS))] == [(len(s), g) for s, g in zip(sets, group)]
 
 
+@pytest.mark.parametrize("small, large, extra", [(855, 1000, 2), (858, 1000, 3), (852, 1000, 1), (850, 1000, 0), (950, 1000, 40)])
+def test_registers_never_rule_out_a_nearly_contained_set(small, large, extra):
+    # `extra` runs of the smaller set are not in the larger one
+    rng, shared = np.random.default_rng(4), small - extra
+    assert 100 * shared >= 85 * (large + extra)
+    sets = [rng.integers(0, 1 << 63, large + extra, dtype=np.uint64) for _ in range(100)]
+    a, b = (np.array([near_copies.registers(x[part]) for x in sets]) for part in (slice(large), slice(large - shared, None)))
+    n_a, n_b = np.full(100, float(large)), np.full(100, float(small))
+    assert near_copies.plausible(a, b, n_a, n_b).all() and near_copies.plausible(b, a, n_b, n_a).all()
+
+
 def test_registers_merge():
     runs = near_copies.shingles(BASE, near_copies.WordCodes())
     whole = near_copies.registers(runs)
