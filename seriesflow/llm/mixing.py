@@ -2,11 +2,11 @@
 
 Each source is dealt into blocks of equal size. A block's release time and deadline
 follow from its number and its source's weight, and the released block with the
-earliest deadline comes next. On a schedule with weights that are whole parts of a
-frame, every source is then less than one block off its target share at any time.
-The schedule repeats after one frame, so a frame is all that has to be worked out,
-whatever the number of documents. When a source runs out, the weights of the others
-are scaled up and a new frame begins; no document is dropped or repeated.
+earliest deadline comes next. The schedule is worked out in frames, in which every source
+has a whole number of blocks. What rounding leaves a source short of, or ahead by, counts
+in the next frame, so a source is less than two blocks off its target share at any time,
+however long the mixture. When a source runs out, the weights of the others are scaled
+up and a new frame begins; no document is dropped or repeated.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from __future__ import annotations
 import heapq
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -26,14 +27,21 @@ BLOCK = 100_000  # characters
 SHARDS = 1024  # of each source, so that no task holds a whole source
 
 
-def parts_of_frame(weights: Mapping[str, float], frame: int) -> dict[str, int]:
-    """Weights as whole parts of a frame, at least one part each."""
+def parts_of_frame(weights: Mapping[str, float], frame: int, owed: dict[str, float] | None = None) -> dict[str, int]:
+    """Weights as whole parts of the next frame.
+
+    `owed` holds what each source is short of from earlier frames, and is brought up to
+    date. Parts left by rounding down go to those that would soonest be a whole part short."""
+    owed = {} if owed is None else owed
     total = sum(weights.values())
-    exact = {s: w / total * (frame - len(weights)) for s, w in weights.items()}
-    parts = {s: 1 + int(x) for s, x in exact.items()}
-    rest = frame - sum(parts.values())
-    for s in sorted(exact, key=lambda s: (int(exact[s]) - exact[s], s))[:rest]:
+    exact = {s: w / total * frame for s, w in weights.items()}
+    parts = {s: int(x) for s, x in exact.items()}
+    short = {s: owed.get(s, 0.0) + exact[s] - parts[s] for s in exact}
+    soonest = lambda s: (short[s] <= 0, (1 - short[s]) / max(exact[s] - parts[s], 1e-12), s)
+    for s in sorted(exact, key=soonest)[: frame - sum(parts.values())]:
         parts[s] += 1
+        short[s] -= 1
+    owed.update(short)
     return parts
 
 
@@ -43,7 +51,7 @@ def frame_slots(parts: Mapping[str, int]) -> dict[str, np.ndarray]:
     Block j of a source with p parts of a frame of F slots is released at j*F/p,
     rounded down, and due at (j+1)*F/p, rounded up."""
     frame = sum(parts.values())
-    later = [(0, s, 0) for s in parts]  # release, source, block
+    later = [(0, s, 0) for s, p in parts.items() if p]  # release, source, block
     heapq.heapify(later)
     ready: list[tuple[int, str, int]] = []  # deadline, source, block
     slots: dict[str, list[int]] = {s: [] for s in parts}
@@ -59,43 +67,63 @@ def frame_slots(parts: Mapping[str, int]) -> dict[str, np.ndarray]:
     return {s: np.array(x, dtype=np.int64) for s, x in slots.items()}
 
 
+@lru_cache(4096)
+def _slots_of(parts: tuple[int, ...]) -> list[np.ndarray]:
+    return list(frame_slots(dict(enumerate(parts))).values())
+
+
 @dataclass
-class Schedule:
-    """For each source: the first block, first slot and frame of every phase, a phase
-    being the time between one source's end and the next."""
+class Phase:
+    """The time between one source's end and the next."""
 
-    frames: list[int] = field(default_factory=list)
-    phases: dict[str, list[tuple[int, int, int, np.ndarray]]] = field(default_factory=dict)
+    start: int  # slot
+    sources: list[str]
+    first: dict[str, int]  # block of each source
+    before: np.ndarray  # blocks of each source before each frame, and after the last
+
+
+@dataclass
+class Schedule:
+    frame: int
+    phases: list[Phase] = field(default_factory=list)
 
     def slots(self, source: str, blocks: np.ndarray) -> np.ndarray:
-        phases = self.phases[source]
-        which = np.searchsorted([p[0] for p in phases], blocks, side="right") - 1
+        phases = [p for p in self.phases if source in p.first]
+        which = np.searchsorted([p.first[source] for p in phases], blocks, side="right") - 1
         out = np.empty(len(blocks), dtype=np.int64)
         for k in np.unique(which):
-            first, slot, frame, within = phases[k]
-            turn, place = np.divmod(blocks[which == k] - first, len(within))
-            out[which == k] = slot + turn * frame + within[place]
+            phase, at = phases[k], np.flatnonzero(which == k)
+            column = phase.sources.index(source)
+            before, numbers = phase.before[:, column], blocks[at] - phase.first[source]
+            turns = np.searchsorted(before, numbers, side="right") - 1
+            for turn in np.unique(turns):
+                same = turns == turn
+                within = _slots_of(tuple((phase.before[turn + 1] - phase.before[turn]).tolist()))[column]
+                out[at[same]] = phase.start + turn * self.frame + within[numbers[same] - before[turn]]
         return out
 
 
 def plan(blocks: Mapping[str, int], weights: Mapping[str, float], frame: int = 1024) -> Schedule:
-    """The schedule for sources with so many blocks each. Its size depends on the
-    number of sources and the frame, not on the blocks."""
+    """The schedule for sources with so many blocks each. It holds one number for each
+    source and frame."""
     left, done, start = {s: n for s, n in blocks.items() if n > 0}, dict.fromkeys(blocks, 0), 0
-    schedule = Schedule(phases={s: [] for s in blocks})
+    schedule = Schedule(frame)
     while left:
-        size = max(frame, 4 * len(left))
-        within = frame_slots(parts_of_frame({s: weights[s] for s in left}, size))
-        last = {s: (n - 1) // len(within[s]) * size + int(within[s][(n - 1) % len(within[s])]) for s, n in left.items()}
-        length = min(last.values()) + 1
-        for s in list(left):
-            schedule.phases[s].append((done[s], start, size, within[s]))
-            used = length // size * len(within[s]) + int(np.searchsorted(within[s], length % size))
+        sources, owed = list(left), {}
+        shares, ends = {s: weights[s] for s in sources}, np.array(list(left.values()))
+        before = [np.zeros(len(sources), dtype=np.int64)]
+        while (before[-1] < ends).all():
+            before.append(before[-1] + np.array(list(parts_of_frame(shares, frame, owed).values())))
+        within = _slots_of(tuple((before[-1] - before[-2]).tolist()))
+        length = 1 + min(int(within[i][ends[i] - before[-2][i] - 1]) for i in np.flatnonzero(before[-1] >= ends))
+        schedule.phases.append(Phase(start, sources, {s: done[s] for s in sources}, np.array(before)))
+        for i, s in enumerate(sources):
+            used = int(before[-2][i] + np.searchsorted(within[i], length))
             done[s] += used
             left[s] -= used
             if not left[s]:
                 del left[s]
-        start += length
+        start += (len(before) - 2) * frame + length
     return schedule
 
 

@@ -164,6 +164,16 @@ def test_every_stretch_of_the_mixture_is_within_a_block_of_its_weights():
         assert (np.sort(taken) == np.arange(len(taken))).all()
 
 
+@pytest.mark.parametrize("others, share", [(19, 0.2029), (299, 1 / 3), (2, 0.9)])
+def test_a_long_mixture_keeps_to_the_weights_as_given(others, share):
+    weights = {"hot": share} | {str(i): (1 - share) / others for i in range(others)}
+    blocks = {s: int(40_000 * w) + 5 for s, w in weights.items()}
+    schedule = mixing.plan(blocks, weights)
+    for s, w in weights.items():
+        slots = schedule.slots(s, np.arange(int(39_000 * w)))
+        assert abs(np.arange(len(slots)) - slots * w).max() < 2
+
+
 def test_mixing_keeps_every_row(spark):
     docs = documents(spark)
     docs = docs.unionByName(docs.limit(3))
