@@ -30,7 +30,7 @@ WORDS = 5
 REGISTERS = 128
 BAND = 4  # registers of 16 bits, so that a band is one 64-bit number
 BASE, RATE = 1.001, 20.0
-LEAST = 0.85  # similarity of a link
+LEAST = 0.85  # similarity of a link, unless another is asked for
 
 _random = np.random.default_rng(20)
 _TIMES = _random.integers(0, 1 << 63, (REGISTERS, 1), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -72,9 +72,11 @@ def registers(runs: np.ndarray) -> np.ndarray:
     return np.clip(np.floor(1 - np.log(value) / np.log(BASE)), 0, 65535).astype("<u2")
 
 
-def plausible(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray, doubt: float = 12.0) -> np.ndarray:
-    """Whether rows of registers could come from sets of these sizes with a similarity of
-    at least LEAST: whether the likelihood there is within exp(-`doubt`) of its maximum."""
+def plausible(
+    a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray, similarity: float = LEAST, doubt: float = 12.0
+) -> np.ndarray:
+    """Whether rows of registers could come from sets of these sizes with at least this
+    similarity: whether the likelihood there is within exp(-`doubt`) of its maximum."""
     more, less = (a > b).sum(axis=1), (a < b).sum(axis=1)
     same = REGISTERS - more - less
     u, v = n_a / (n_a + n_b), n_b / (n_a + n_b)
@@ -85,10 +87,10 @@ def plausible(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray, do
         return more * np.log(only_a) + less * np.log(only_b) + same * np.log(np.maximum(j, 1e-9))
 
     most = np.minimum(u / v, v / u)  # the similarity when one set holds the other
-    least = np.minimum(LEAST, most)
+    least = np.minimum(similarity, most)
     steps = np.linspace(0.0, 1.0, 101)[:, None]
     high = likelihood(least + steps * (most - least)).max(axis=0)
-    return (most >= LEAST - 1e-9) & (high >= likelihood(steps * least).max(axis=0) - doubt)
+    return (most >= similarity - 1e-9) & (high >= likelihood(steps * least).max(axis=0) - doubt)
 
 
 def _sketch(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -115,14 +117,14 @@ def _bands(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"band": np.tile(np.arange(n), len(frame)), "key": keys, "id": np.repeat(frame["id"].to_numpy(), n)})
 
 
-def _confirmed(pairs: DataFrame, classes: DataFrame, sets: DataFrame) -> DataFrame:
+def _confirmed(pairs: DataFrame, classes: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """The pairs (a, b) that are links: likely by their registers, then certain by their
     shingles."""
 
     @F.pandas_udf(BooleanType())
     def likely(a: pd.Series, b: pd.Series, n_a: pd.Series, n_b: pd.Series) -> pd.Series:
         x, y = (np.frombuffer(b"".join(s), dtype="<u2").reshape(-1, REGISTERS) for s in (a, b))
-        return pd.Series(plausible(x, y, n_a.to_numpy(dtype=float), n_b.to_numpy(dtype=float)))
+        return pd.Series(plausible(x, y, n_a.to_numpy(dtype=float), n_b.to_numpy(dtype=float), similarity))
 
     side = lambda t, k: t.select([F.col(c).alias(k if c == "id" else f"{c}_{k}") for c in t.columns])
     known = classes.select("id", "n", "sketch")
@@ -130,22 +132,24 @@ def _confirmed(pairs: DataFrame, classes: DataFrame, sets: DataFrame) -> DataFra
     close = sketched.filter(likely("sketch_a", "sketch_b", "n_a", "n_b")).select("a", "b", "n_a", "n_b")
     both = close.join(side(sets, "a"), "a").join(side(sets, "b"), "b")
     shared = F.size(F.array_intersect("runs_a", "runs_b"))
-    return both.filter(100 * shared >= round(100 * LEAST) * (F.col("n_a") + F.col("n_b") - shared)).select("a", "b")
+    return both.filter(100 * shared >= round(100 * similarity) * (F.col("n_a") + F.col("n_b") - shared)).select("a", "b")
 
 
-def near_copies(documents: DataFrame) -> DataFrame:
+def near_copies(documents: DataFrame, similarity: float = LEAST) -> DataFrame:
     """The near copies among `documents` (doc_id, text).
 
     Returns doc_id, n_shingles (distinct runs of five words), component_id (the smallest
     doc_id that links lead to, itself included) and kept (whether that is the document
-    itself). Two documents are linked if 100 * shared >= 85 * all of their runs. A null
-    text, or one without words, is linked with nothing. Repeated rows are returned as
+    itself). Two documents are linked if the runs they share are at least `similarity`, in
+    whole hundredths and from 0.8 up, of all their runs. A null text, or one without words, is linked with nothing. Repeated rows are returned as
     often as they come; other columns are ignored.
     """
-    return settled(lambda: _near_copies(documents), "near-copies")
+    if not 0.8 <= similarity <= 1 or abs(100 * similarity - round(100 * similarity)) > 1e-9:
+        raise ValueError("similarity must be in whole hundredths from 0.8 to 1")
+    return settled(lambda: _near_copies(documents, similarity), "near-copies")
 
 
-def _near_copies(documents: DataFrame) -> DataFrame:
+def _near_copies(documents: DataFrame, similarity: float) -> DataFrame:
     texts = documents.select("doc_id", "text")
     docs = stored(texts.mapInPandas(_sketch, "doc_id long, n long, same binary, sketch binary"), "near-copies")
     # equal sets are one class, named by its smallest doc_id
@@ -163,7 +167,7 @@ def _near_copies(documents: DataFrame) -> DataFrame:
 
     hubs = members.join(weight, "id").groupBy("band", "key").agg(F.max_by("id", F.struct("weight", -F.col("id"))).alias("b"))
     stars = members.join(hubs, ["band", "key"]).filter("id <> b").select(F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b"))
-    links = stored(_confirmed(stars, classes, sets), "near-copies")
+    links = stored(_confirmed(stars, classes, sets, similarity), "near-copies")
     groups = connected_components(links)
 
     # what a document shares with no other can't be part of a link
@@ -171,18 +175,18 @@ def _near_copies(documents: DataFrame) -> DataFrame:
     own = own.filter("n = 1").groupBy("id").agg(F.count("*").alias("own"))
     sized = members.join(classes.select("id", "n"), "id").join(own, "id", "left").join(groups, "id", "left")
     sized = sized.select("band", "key", "id", "n", (F.col("n") - F.coalesce("own", F.lit(0))).alias("shared"), F.coalesce("component", "id").alias("component"))
-    sized = stored(sized.filter(100 * F.col("shared") >= round(100 * LEAST) * F.col("n")), "near-copies")
+    sized = stored(sized.filter(100 * F.col("shared") >= round(100 * similarity) * F.col("n")), "near-copies")
     main = sized.groupBy("band", "key", "component").count().groupBy("band", "key").agg(
         F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("parts")
     )
     apart = sized.join(main.filter("parts > 1"), ["band", "key"]).filter("component <> main").drop("main", "parts")
     left, right = apart.alias("l"), sized.alias("r")
     most = F.least("l.shared", "r.shared")
-    room = 100 * most >= round(100 * LEAST) * (F.col("l.n") + F.col("r.n") - most)
+    room = 100 * most >= round(100 * similarity) * (F.col("l.n") + F.col("r.n") - most)
     same_band = (F.col("l.band") == F.col("r.band")) & (F.col("l.key") == F.col("r.key"))
     rest = left.join(right, same_band & (F.col("l.component") != F.col("r.component")) & room)
     rest = rest.select(F.least("l.id", "r.id").alias("a"), F.greatest("l.id", "r.id").alias("b"))
-    links = links.unionByName(_confirmed(rest, classes, sets))
+    links = links.unionByName(_confirmed(rest, classes, sets, similarity))
 
     named = classes.select("same", "id").join(connected_components(links), "id", "left").select("same", F.coalesce("component", "id").alias("component_id"))
     found = docs.join(named, "same", "left").withColumn("component_id", F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")))
@@ -193,4 +197,4 @@ def _near_copies(documents: DataFrame) -> DataFrame:
 
 def near_copy_groups(spark, data_dir: str) -> DataFrame:
     """The groups of near copies among all documents."""
-    return near_copies(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    return near_copies(spark.read.parquet(f"{data_dir}/documents.parquet"), similarity=0.85)

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from seriesflow.llm import archives, exact_copies, languages, mixing, near_copies, packing, phrases, quality
 from seriesflow.llm import repeated_lines, repeated_passages
 from seriesflow.llm.components import connected_components
@@ -82,6 +83,13 @@ def test_likeness_follows_the_shared_part():
     assert abs(phrases.likeness(mark(a), mark(half)) - exact(phrases.phrases(a, codes), phrases.phrases(half, codes))) < 0.15
 
 
+def test_the_corpus_keeps_one_of_copies_from_four_fifths_up(spark):
+    tokens = words(204, 21)  # 200 runs of five
+    texts = [" ".join(tokens), " ".join(tokens[:168]), " ".join(words(204, 22)), " ".join(words(204, 22)[:160])]  # 0.82 and 0.78
+    kept = corpus_pipeline.keep_one_of_near_copies(spark, documents(spark, texts), "")
+    assert sorted(r["doc_id"] for r in kept.collect()) == [0, 2, 3]
+
+
 def test_near_copies_equal_brute_force(spark):
     def runs(text):
         w = (text or "").translate({i: i + 32 for i in range(65, 91)}).split()
