@@ -25,10 +25,10 @@ SHORTEST = 6  # words of a run
 RUNS = "array<struct<start: long, length: long, period: long>>"
 
 
-def numbered(words: list[bytes]) -> np.ndarray:
+def numbered(words: list[bytes]) -> list[int]:
     """A number for each word, equal for equal words: where the word comes last."""
     places = {word: i for i, word in enumerate(words)}
-    return np.fromiter(map(places.__getitem__, words), dtype=np.int64, count=len(words))
+    return [places[word] for word in words]
 
 
 def link_tree(codes: list[int]) -> tuple[list[int], list[int], list[int]]:
@@ -106,47 +106,6 @@ def runs_in(codes: list[int]) -> list[tuple[int, int, int]]:
     return sorted((run for run in found if run[1] >= SHORTEST), key=lambda run: (run[0], run[2]))
 
 
-def stretches(codes: np.ndarray) -> list[tuple[int, int]]:
-    """The parts of a text that can hold runs, from and up to a word, none touching another.
-
-    After the first round of a run with period q, each word came within the q words before.
-    So for q up to a power of two, three such rounds in a row are looked for, and the words
-    that the first round can take are put in front. No run reaches out of a part."""
-    n = len(codes)
-    if n < SHORTEST:
-        return []
-    order = np.argsort(codes, kind="stable")
-    back = np.full(n, n, dtype=np.int64)
-    again = codes[order[1:]] == codes[order[:-1]]
-    back[order[1:][again]] = (order[1:] - order[:-1])[again]
-    fresh = np.flatnonzero(back == n)  # words met for the first time, outside all such rounds
-    longest = np.diff(fresh, append=n).max() - 1
-    starts, ends = [np.empty(0, dtype=np.int64)], [np.empty(0, dtype=np.int64)]
-    reach = 1
-    while True:
-        least = max((ROUNDS - 1) * (reach // 2 + 1), SHORTEST - reach)  # periods above reach / 2
-        if least > longest:
-            break
-        edges = np.flatnonzero(np.diff(np.concatenate(([False], back <= reach, [False]))))
-        begin, end = edges[::2], edges[1::2]
-        long = end - begin >= least
-        starts.append(np.maximum(begin[long] - reach, 0))
-        ends.append(end[long])
-        reach *= 2
-    start, end = np.concatenate(starts), np.concatenate(ends)
-    if not len(start):
-        return []
-    order = np.argsort(start, kind="stable")
-    start, end = start[order], np.maximum.accumulate(end[order])
-    fresh = np.flatnonzero(np.concatenate(([True], start[1:] > end[:-1])))
-    return list(zip(start[fresh].tolist(), end[np.append(fresh[1:] - 1, len(end) - 1)].tolist()))
-
-
-def runs_of(codes: np.ndarray) -> list[tuple[int, int, int]]:
-    """Start, length and period of every run of a text, by start and period."""
-    return [(a + start, length, period) for a, b in stretches(codes) for start, length, period in runs_in(codes[a:b].tolist())]
-
-
 def without_repeats(words: list[bytes], runs: list[tuple[int, int, int]]) -> str:
     """The words joined by one space, only the first round left of each run."""
     if runs:
@@ -162,7 +121,7 @@ def _find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         runs, counts, texts = [], [], []
         for text in batch.pop("text"):
             words = (text or "").encode("utf-8", "surrogatepass").split()  # at the white space of ASCII
-            found = runs_of(numbered(words))
+            found = runs_in(numbered(words))
             runs.append([{"start": s, "length": n, "period": p} for s, n, p in found])
             counts.append(len(words))
             texts.append(without_repeats(words, found))

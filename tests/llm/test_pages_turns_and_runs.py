@@ -5,7 +5,6 @@ import hashlib
 import heapq
 import random
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -139,9 +138,7 @@ def test_runs_equal_brute_force():
             words = [w if i < a else words[min(a + (i - a) % p, len(words) - 1)] for i, w in enumerate(words)]
             for _ in range(rng.randint(0, 2)):
                 words[rng.randrange(len(words))] = 0
-        want = plain_runs(words)
-        assert periodic_runs.runs_in(words) == want  # the automaton over the whole text
-        assert periodic_runs.runs_of(np.array(words, dtype=np.int64)) == want  # and over its parts that can hold runs
+        assert periodic_runs.runs_in(words) == plain_runs(words)
 
 
 def test_runs_of_documents(spark):
