@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from seriesflow.functions.columns import conform_to_template
 from seriesflow.operators.ensemble import ensemble, rescale
+from seriesflow.operators.ordered import snap_to_levels
 from seriesflow.operators.quantiles import usable
 from seriesflow.session import work_dir
 from seriesflow.sources.readings import read_table, write_csv
@@ -85,6 +86,27 @@ LEFT JOIN (SELECT id, median(prediction) AS pressure FROM p GROUP BY id) b USING
 """
 
 
+def submit_snapped_median(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Submission CSV with the median blend moved to the nearest pressure that the sensor reported
+    in training; returns the file read back."""
+    template = read_table(spark, data_dir, "submission_template")
+    blended = blend_submission(read_table(spark, data_dir, "fold_predictions"), template, "median")
+    snapped = snap_to_levels(blended, "id", "pressure", read_table(spark, data_dir, "breath_train").select("pressure"))
+    out = conform_to_template(snapped, template)
+    path = os.path.join(work_dir(spark, "submission_snapped"), "submission.csv")
+    write_csv(out, path, order_by=["id"])
+    return spark.read.option("header", "true").schema(out.schema).csv(path)
+
+
+SUBMIT_SNAPPED_MEDIAN_SQL = FOLD_PRELUDE_SQL + """
+, b AS (SELECT t.id, median(prediction) AS blend FROM submission_template t LEFT JOIN p USING (id) GROUP BY t.id),
+levels AS (SELECT DISTINCT pressure AS v FROM breath_train WHERE pressure IS NOT NULL AND NOT isnan(pressure)),
+below AS (SELECT b.id, b.blend, l.v AS low FROM b ASOF LEFT JOIN levels l ON b.blend >= l.v),
+beside AS (SELECT x.*, l.v AS high FROM below x ASOF LEFT JOIN levels l ON x.blend < l.v)
+SELECT id, CASE WHEN high IS NULL OR blend - low < high - blend + 1e-9 THEN low ELSE high END AS pressure FROM beside
+"""
+
+
 def attach_blended_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scoring readings with the mean-blended prediction as their pressure."""
     test = read_table(spark, data_dir, "breath_test")

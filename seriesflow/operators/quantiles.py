@@ -27,6 +27,7 @@ from seriesflow.spec import Layout
 _BUCKETS = 1024
 _MAX_ROUNDS = 200
 GROUPS_AT_ONCE = 1000  # large groups resolved together
+SKETCH_SIZE = 1024  # quartiles from sketches are off by at most about 0.4 % of the rows
 
 
 def usable(c) -> F.Column:
@@ -54,7 +55,7 @@ def exact_percentiles(
     """One row per group (groups with at least one usable value) holding the
     exact interpolated percentile `probs[i]` of `value_col` in column `names[i]`.
     NULL and NaN values are left out."""
-    layout = layout or Layout()
+    layout = layout or Layout.from_session(df.sparkSession)
     g = list(group_cols)
     base = df.select(*g, usable(value_col).alias("_v")).where(F.col("_v").isNotNull())
     sizes = base.groupBy(*g).agg(
@@ -169,3 +170,22 @@ def _select_large(spark, base, g, big_rows, probs, names, layout) -> DataFrame:
         + [T.StructField(n, T.DoubleType()) for n in names]
     )
     return spark.createDataFrame(out_rows, schema)
+
+
+def fold_quartiles(rows: DataFrame, fold: str, values: dict[str, F.Column], k: int, size: int = SKETCH_SIZE) -> DataFrame:
+    """Quartiles of each of `values` over the rows outside each of `k` folds: fold, column, n,
+    median, q25, q75 and scale, the interquartile range or 1 where that is 0.
+
+    Every fold's values are sketched once; the sketches of the other folds are then merged."""
+    named = {name: usable(value) for name, value in values.items()}
+    sketches = rows.groupBy(fold).agg(*[F.kll_sketch_agg_double(v, F.lit(size)).alias(n) for n, v in named.items()])
+    long = sketches.select(fold, F.inline(F.array(*[F.struct(F.lit(n).alias("column"), F.col(n).alias("sketch")) for n in named])))
+    outside = F.filter(F.sequence(F.lit(0), F.lit(k - 1)), lambda f: f != F.col(fold))
+    merged = long.select("column", "sketch", F.explode(outside).alias("fold")).groupBy("fold", "column").agg(
+        F.kll_merge_agg_double("sketch", F.lit(size)).alias("sketch")
+    )
+    n = F.kll_sketch_get_n_double("sketch")
+    at = {name: F.when(n > 0, F.kll_sketch_get_quantile_double("sketch", F.lit(p))) for name, p in (("median", 0.5), ("q25", 0.25), ("q75", 0.75))}
+    found = merged.select("fold", "column", n.alias("n"), *[q.alias(name) for name, q in at.items()])
+    spread = F.col("q75") - F.col("q25")
+    return found.withColumn("scale", F.when(spread == 0, 1.0).otherwise(spread))

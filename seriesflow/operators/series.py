@@ -141,13 +141,15 @@ class SeriesContext:
         self.collecting = collecting
         self.prefixes: dict[str, tuple[str, str]] = {}
         self.totals: dict[str, tuple[str, str]] = {}
-        self.decays: dict[str, tuple[str, float]] = {}
+        self.decays: dict[str, tuple[str, float, bool]] = {}
         self.percentiles: dict[str, tuple[str, float]] = {}
         self.moments: dict[str, str] = {}
         self.series_moments: dict[str, str] = {}
         self.running_medians: dict[str, str] = {}
         self.w = Window.partitionBy(spec.key, CHUNK).orderBy(ORD, spec.time, spec.row_id)
         self.cum = self.w.rowsBetween(Window.unboundedPreceding, 0)
+        latest_first = Window.partitionBy(spec.key, CHUNK).orderBy(F.desc(ORD), F.desc(spec.time), F.desc(spec.row_id))
+        self.rest = latest_first.rowsBetween(Window.unboundedPreceding, 0)
         self.whole = Window.partitionBy(spec.key, CHUNK)
 
     # positions -----------------------------------------------------------
@@ -252,25 +254,28 @@ class SeriesContext:
         whole = F.percentile(usable(self._short_only(c)), float(p)).over(self.whole)
         return df.withColumn(name, self._long_or(name, whole))
 
-    def decayed(self, df: DataFrame, name: str, inc: str, d: float) -> DataFrame:
-        """sum over j <= i of d**(i - j) * inc_j, within the series.
+    def decayed(self, df: DataFrame, name: str, inc: str, d: float, back: bool = False) -> DataFrame:
+        """sum over j <= i of d**(i - j) * inc_j, within the series; with `back`
+        the sum over j >= i of d**(j - i) * inc_j.
 
-        Within a chunk the sum is rebased to the chunk start, which keeps
-        every power of d within double range; earlier chunks enter through
-        their decayed end sums."""
+        Within a chunk the sum is rebased to the end where it starts, which
+        keeps every power of d within double range; the chunks beyond that end
+        enter through their own decayed sums."""
         span = (self.layout.chunk_rows - 1) * -math.log2(d)
         if span > 900:
             raise ValueError("decay too fast for chunk_rows; use a smaller chunk_rows")
         if self.collecting:
             df, inc = self._keep(df, name, inc)
-            self.decays[name] = (inc, d)
+            self.decays[name] = (inc, d, back)
             return self._placeholder(df, name)
         pos = self.pos.cast("double")
-        local = F.pow(F.lit(d), pos) * F.sum(self._own(inc) * F.pow(F.lit(1.0 / d), pos)).over(self.cum)
+        if back:
+            pos = F.lit(self.layout.chunk_rows - 1.0) - pos
+        frame = self.rest if back else self.cum
+        local = F.pow(F.lit(d), pos) * F.sum(self._own(inc) * F.pow(F.lit(1.0 / d), pos)).over(frame)
         carry = F.coalesce(F.col(f"_carry_{name}") if self.has_long else F.lit(None), F.lit(0.0))
         return df.withColumn(name, F.coalesce(local, F.lit(0.0)) + F.pow(F.lit(d), pos + 1) * carry)
 
-
     def running_moments(self, df: DataFrame, name: str, c: str) -> DataFrame:
         """Running count `{name}_n`, mean `{name}_mean` and sum of squared
         deviations `{name}_m2` of column `c` over this and earlier rows.
@@ -453,9 +458,10 @@ def _long_part(df, spec, long_keys, build, layout, long_prev=None, firsts=()) ->
         chunk_aggs.append(_AGGS[h](F.col(c)).alias(f"_cp_{n}"))
     for n, (h, c) in ctx1.totals.items():
         chunk_aggs.append(_AGGS[h](F.col(c)).alias(f"_ct_{n}"))
-    for n, (c, d) in ctx1.decays.items():
+    for n, (c, d, back) in ctx1.decays.items():
         chunk_pos = (F.col(STEP) - 1 - F.col(CHUNK) * B).cast("double")
-        chunk_aggs.append(F.sum(F.col(c) * F.pow(F.lit(d), F.lit(float(B - 1)) - chunk_pos)).alias(f"_ce_{n}"))
+        age = chunk_pos if back else F.lit(float(B - 1)) - chunk_pos
+        chunk_aggs.append(F.sum(F.col(c) * F.pow(F.lit(d), age)).alias(f"_ce_{n}"))
 
     for n, c in {**ctx1.moments, **ctx1.series_moments}.items():
         v = F.col(c).cast("double")
@@ -499,12 +505,13 @@ def _long_part(df, spec, long_keys, build, layout, long_prev=None, firsts=()) ->
                 ],
             )
             result = result.join(F.broadcast(variances), k, "left")
-        for n, (c, d) in ctx1.decays.items():
+        for n, (c, d, back) in ctx1.decays.items():
             reach = math.ceil(1200.0 / (B * -math.log2(d))) + 1
             spread = summary.select(
                 k, CHUNK, F.col(f"_ce_{n}").alias("_e"), F.explode(F.sequence(F.lit(1), F.lit(reach))).alias("_k")
             )
-            carry = spread.groupBy(k, (F.col(CHUNK) + F.col("_k")).alias(CHUNK)).agg(
+            reached = F.col(CHUNK) - F.col("_k") if back else F.col(CHUNK) + F.col("_k")
+            carry = spread.groupBy(k, reached.alias(CHUNK)).agg(
                 F.sum(F.col("_e") * F.pow(F.lit(d), (F.col("_k") - 1).cast("double") * B)).alias(f"_carry_{n}")
             )
             carry_tables.append(carry)

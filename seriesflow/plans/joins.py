@@ -19,6 +19,6 @@ def attach_small(
     df: DataFrame, lookup: DataFrame, on, how: str = "inner", max_broadcast_rows: int = MAX_BROADCAST_ROWS
 ) -> DataFrame:
     """Joins `lookup` onto `df`, broadcasting `lookup` only when it holds at
-    most `max_broadcast_rows` rows (checked with a bounded count)."""
-    small = lookup.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows
+    most `max_broadcast_rows` rows."""
+    small = lookup.count() <= max_broadcast_rows
     return df.join(F.broadcast(lookup) if small else lookup, on, how)
