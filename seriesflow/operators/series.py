@@ -125,6 +125,33 @@ def exclusive_scan(
     return joined.select(key, pos, *out)
 
 
+def merge_weighted(a: Column, b: Column) -> Column:
+    """The total weight w, mean m and squared deviations s of two sets of values together."""
+    total, apart = a["w"] + b["w"], b["m"] - a["m"]
+    return F.struct(
+        total.alias("w"), (a["m"] + apart * b["w"] / total).alias("m"), (a["s"] + b["s"] + apart * apart * a["w"] * b["w"] / total).alias("s")
+    )
+
+
+def _carried_moments(rows: DataFrame, key: str, name: str, c: str, d: float, chunk_rows: int) -> DataFrame:
+    """`_carry_<name>` for each chunk: the weighted moments of all earlier chunks at their end."""
+    chunk = Window.partitionBy(key, CHUNK)
+    value = F.col(c).cast("double")
+    weight = F.pow(F.lit(d), F.lit(chunk_rows - 1.0) - (F.col(STEP) - 1 - F.col(CHUNK) * chunk_rows))
+    rows = rows.select(key, CHUNK, value.alias("_x"), weight.alias("_w"), F.max_by(value, STEP).over(chunk).alias("_x0")).where("_x IS NOT NULL")
+    rows = rows.withColumn("_m", F.col("_x0") + F.sum(F.col("_w") * (F.col("_x") - F.col("_x0"))).over(chunk) / F.sum("_w").over(chunk))
+    off = F.col("_x") - F.col("_m")
+    ends = rows.groupBy(key, CHUNK).agg(F.sum("_w").alias("w"), F.first("_m").alias("m"), F.sum(F.col("_w") * off * off).alias("s"))
+    reach = math.ceil(1000.0 / (chunk_rows * -math.log2(d)))  # chunks until a weight is nothing
+    later = ends.select(key, CHUNK, "w", "m", "s", F.explode(F.sequence(F.lit(1), F.lit(reach))).alias("_k"))
+    faded = F.pow(F.lit(d), (F.col("_k") - 1).cast("double") * chunk_rows)
+    state = F.struct("_k", (F.col("w") * faded).alias("w"), "m", (F.col("s") * faded).alias("s"))
+    states = later.groupBy(key, (F.col(CHUNK) + F.col("_k")).alias(CHUNK)).agg(F.array_sort(F.collect_list(state)).alias("_states"))
+    bare = F.transform("_states", lambda x: F.struct(x["w"].alias("w"), x["m"].alias("m"), x["s"].alias("s")))
+    merged = F.aggregate(F.slice(bare, 2, reach), bare[0], merge_weighted)
+    return states.select(key, CHUNK, merged.alias(f"_carry_{name}"))
+
+
 class SeriesContext:
     """What an operator sees during the window pass.
 
@@ -142,6 +169,7 @@ class SeriesContext:
         self.prefixes: dict[str, tuple[str, str]] = {}
         self.totals: dict[str, tuple[str, str]] = {}
         self.decays: dict[str, tuple[str, float, bool]] = {}
+        self.weighted: dict[str, tuple[str, float]] = {}
         self.percentiles: dict[str, tuple[str, float]] = {}
         self.moments: dict[str, str] = {}
         self.series_moments: dict[str, str] = {}
@@ -276,6 +304,37 @@ class SeriesContext:
         carry = F.coalesce(F.col(f"_carry_{name}") if self.has_long else F.lit(None), F.lit(0.0))
         return df.withColumn(name, F.coalesce(local, F.lit(0.0)) + F.pow(F.lit(d), pos + 1) * carry)
 
+    def decayed_moments(self, df: DataFrame, name: str, c: str, d: float) -> DataFrame:
+        """Weighted mean `{name}_mean` and sum of squared deviations from it `{name}_s` of column
+        `c` over this and earlier rows, the row j back with weight d**j.
+
+        Both follow from the steps between neighbouring values and from sums that only grow, so
+        neither a large value long ago nor a large mean costs any digits, and equal values give
+        exactly 0. Earlier chunks are merged in as a whole."""
+        if self.collecting:
+            df, c = self._keep(df, name, c)
+            self.weighted[name] = (c, d)
+            return self._placeholder(self._placeholder(df, f"{name}_mean"), f"{name}_s")
+        if (self.layout.chunk_rows - 1) * -math.log2(d) > 900:
+            raise ValueError("decay too fast for chunk_rows; use a smaller chunk_rows")
+        pos = F.greatest(self.pos.cast("double"), F.lit(0.0))  # halo rows lie before 0
+        weight = lambda rows: (1 - F.pow(F.lit(d), rows)) / (1 - d)
+        grow, shrink = F.pow(F.lit(1.0 / d), pos), F.pow(F.lit(d), pos)
+        value = F.col(c).cast("double")
+        moved = F.when(~F.col(HALO) & (pos > 0), (value - F.lag(value).over(self.w)) * weight(pos) * grow)
+        # how far a value lies from the mean of those before it
+        df = df.withColumn("_off", F.when(pos > 0, F.coalesce(F.sum(moved).over(self.cum), F.lit(0.0)) * shrink / weight(pos)).otherwise(0.0))
+        stays = 1 - 1 / weight(pos + 1)
+        spread = F.sum(F.when(~F.col(HALO), F.col("_off") * F.col("_off") * stays * grow)).over(self.cum)
+        df = df.withColumns({f"{name}_mean": value - F.col("_off") * stays, f"{name}_s": F.coalesce(spread, F.lit(0.0)) * shrink}).drop("_off")
+        if not self.has_long:
+            return df
+        carried = F.col(f"_carry_{name}")
+        before = F.struct((carried["w"] * F.pow(F.lit(d), pos + 1)).alias("w"), carried["m"].alias("m"), (carried["s"] * F.pow(F.lit(d), pos + 1)).alias("s"))
+        here = F.struct(weight(pos + 1).alias("w"), F.col(f"{name}_mean").alias("m"), F.col(f"{name}_s").alias("s"))
+        df = df.withColumn("_both", F.when(carried.isNull(), here).otherwise(merge_weighted(here, before)))
+        return df.withColumns({f"{name}_mean": F.col("_both.m"), f"{name}_s": F.col("_both.s")}).drop("_both")
+
     def running_moments(self, df: DataFrame, name: str, c: str) -> DataFrame:
         """Running count `{name}_n`, mean `{name}_mean` and sum of squared
         deviations `{name}_m2` of column `c` over this and earlier rows.
@@ -522,6 +581,8 @@ def _long_part(df, spec, long_keys, build, layout, long_prev=None, firsts=()) ->
                 tot_aggs.append(_AGGS[merge](F.col(f"_ct_{n}")).alias(f"_total_{n}"))
             totals = summary.groupBy(k).agg(*tot_aggs)
             result = result.join(F.broadcast(totals), k, "left")
+    for n, (c, d) in ctx1.weighted.items():
+        carry_tables.append(_carried_moments(pass1, k, n, c, d, B))
     for tbl in carry_tables:
         result = result.join(tbl, keyed, "left")
     for n, (c, p) in ctx1.percentiles.items():

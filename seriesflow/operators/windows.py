@@ -135,24 +135,18 @@ def add_ewm(ctx, df, x, halflives=DEFAULT_SIZES, stats=("mean", "var", "std", "c
     the covariance and correlation of x with itself, with half-life h rows.
 
     With d = 2**(-1/h), row j rows back has weight d**j; W and Q are the sums
-    of the weights and of their squares. Sums are taken of x minus the
-    series' first value, so a constant prefix gives a variance of exactly 0."""
-    df = add_series_first(ctx, df, x, "_ewm_x0")
-    df = df.withColumn("_ewm_y", F.col(x) - F.col("_ewm_x0"))
-    df = df.withColumn("_ewm_y2", F.col("_ewm_y") * F.col("_ewm_y"))
+    of the weights and of their squares. Equal values give a variance of
+    exactly 0, and a glitch fades with its weight."""
     step = ctx.step.cast("double")
     cols = {}
     for h in halflives:
         d = 2.0 ** (-1.0 / h)
-        df = ctx.decayed(df, f"_ewm_a{h}", "_ewm_y", d)
-        df = ctx.decayed(df, f"_ewm_b{h}", "_ewm_y2", d)
+        df = ctx.decayed_moments(df, f"_ewm_{h}", x, d)
         w = (1 - F.pow(F.lit(d), step)) / (1 - d)
         q = (1 - F.pow(F.lit(d * d), step)) / (1 - d * d)
-        a, b = F.col(f"_ewm_a{h}"), F.col(f"_ewm_b{h}")
         denom = w - q / w
-        s = F.greatest(b - a * a / w, F.lit(0.0))
-        var = F.when((step > 1) & (denom > 0), s / denom).otherwise(0.0)
-        df = df.withColumns({f"_ewm_var{h}": var, f"_ewm_mean{h}": F.col("_ewm_x0") + a / w})
+        var = F.when((step > 1) & (denom > 0), F.col(f"_ewm_{h}_s") / denom).otherwise(0.0)
+        df = df.withColumns({f"_ewm_var{h}": var, f"_ewm_mean{h}": F.col(f"_ewm_{h}_mean")})
         v = F.col(f"_ewm_var{h}")
         values = {
             "mean": F.col(f"_ewm_mean{h}"),
