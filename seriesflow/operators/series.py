@@ -128,28 +128,34 @@ def exclusive_scan(
 def merge_weighted(a: Column, b: Column) -> Column:
     """The total weight w, mean m and squared deviations s of two sets of values together."""
     total, apart = a["w"] + b["w"], b["m"] - a["m"]
-    return F.struct(
-        total.alias("w"), (a["m"] + apart * b["w"] / total).alias("m"), (a["s"] + b["s"] + apart * apart * a["w"] * b["w"] / total).alias("s")
-    )
+    share = F.when(total > 0, b["w"] / total).otherwise(0.0)  # both weights may have faded to 0
+    return F.struct(total.alias("w"), (a["m"] + apart * share).alias("m"), (a["s"] + b["s"] + apart * apart * a["w"] * share).alias("s"))
 
 
-def _carried_moments(rows: DataFrame, key: str, name: str, c: str, d: float, chunk_rows: int) -> DataFrame:
-    """`_carry_<name>` for each chunk: the weighted moments of all earlier chunks at their end."""
+def _carried_moments(rows: DataFrame, key: str, weighted: dict[str, tuple[str, float]], chunk_rows: int) -> DataFrame:
+    """`_carry_<name>` of every entry for each chunk: the weighted moments of all earlier chunks
+    at their end."""
     chunk = Window.partitionBy(key, CHUNK)
-    value = F.col(c).cast("double")
-    weight = F.pow(F.lit(d), F.lit(chunk_rows - 1.0) - (F.col(STEP) - 1 - F.col(CHUNK) * chunk_rows))
-    rows = rows.select(key, CHUNK, value.alias("_x"), weight.alias("_w"), F.max_by(value, STEP).over(chunk).alias("_x0")).where("_x IS NOT NULL")
-    rows = rows.withColumn("_m", F.col("_x0") + F.sum(F.col("_w") * (F.col("_x") - F.col("_x0"))).over(chunk) / F.sum("_w").over(chunk))
-    off = F.col("_x") - F.col("_m")
-    ends = rows.groupBy(key, CHUNK).agg(F.sum("_w").alias("w"), F.first("_m").alias("m"), F.sum(F.col("_w") * off * off).alias("s"))
-    reach = math.ceil(1000.0 / (chunk_rows * -math.log2(d)))  # chunks until a weight is nothing
-    later = ends.select(key, CHUNK, "w", "m", "s", F.explode(F.sequence(F.lit(1), F.lit(reach))).alias("_k"))
-    faded = F.pow(F.lit(d), (F.col("_k") - 1).cast("double") * chunk_rows)
-    state = F.struct("_k", (F.col("w") * faded).alias("w"), "m", (F.col("s") * faded).alias("s"))
-    states = later.groupBy(key, (F.col(CHUNK) + F.col("_k")).alias(CHUNK)).agg(F.array_sort(F.collect_list(state)).alias("_states"))
-    bare = F.transform("_states", lambda x: F.struct(x["w"].alias("w"), x["m"].alias("m"), x["s"].alias("s")))
-    merged = F.aggregate(F.slice(bare, 2, reach), bare[0], merge_weighted)
-    return states.select(key, CHUNK, merged.alias(f"_carry_{name}"))
+    age = F.lit(chunk_rows - 1.0) - (F.col(STEP) - 1 - F.col(CHUNK) * chunk_rows)
+    inputs = {c for c, _ in weighted.values()}
+    values = {f"_x_{c}": F.col(c).cast("double") for c in inputs}
+    # deviations are taken from a chunk's last value first, then from its mean
+    rows = rows.select(key, CHUNK, *[v.alias(n) for n, v in values.items()], *[F.max_by(F.col(c).cast("double"), STEP).over(chunk).alias(f"_last_{c}") for c in inputs], age.alias("_age"))
+    means, sums = {}, []
+    for n, (c, d) in weighted.items():
+        w, x, last = F.pow(F.lit(d), F.col("_age")), F.col(f"_x_{c}"), F.col(f"_last_{c}")
+        means[f"_m_{n}"] = last + F.sum(w * (x - last)).over(chunk) / F.sum(w).over(chunk)
+        off = x - F.col(f"_m_{n}")
+        sums += [F.sum(w).alias(f"_w_{n}"), F.first(f"_m_{n}").alias(f"_m_{n}"), F.sum(w * off * off).alias(f"_s_{n}")]
+    ends = rows.withColumns(means).groupBy(key, CHUNK).agg(*sums)
+    reach = max(math.ceil(1000.0 / (chunk_rows * -math.log2(d))) for _, d in weighted.values())  # chunks until all weights are nothing
+    later = ends.withColumn("_k", F.explode(F.sequence(F.lit(1), F.lit(reach))))
+    back = (F.col("_k") - 1).cast("double") * chunk_rows
+    faded = {n: F.pow(F.lit(d), back) for n, (_, d) in weighted.items()}
+    states = F.struct("_k", *[F.struct((F.col(f"_w_{n}") * f).alias("w"), F.col(f"_m_{n}").alias("m"), (F.col(f"_s_{n}") * f).alias("s")).alias(n) for n, f in faded.items()])
+    found = later.groupBy(key, (F.col(CHUNK) + F.col("_k")).alias(CHUNK)).agg(F.array_sort(F.collect_list(states)).alias("_states"))
+    merged = [F.aggregate(F.slice(f"_states.{n}", 2, reach), F.col("_states")[0][n], merge_weighted).alias(f"_carry_{n}") for n in weighted]
+    return found.select(key, CHUNK, *merged)
 
 
 class SeriesContext:
@@ -581,8 +587,8 @@ def _long_part(df, spec, long_keys, build, layout, long_prev=None, firsts=()) ->
                 tot_aggs.append(_AGGS[merge](F.col(f"_ct_{n}")).alias(f"_total_{n}"))
             totals = summary.groupBy(k).agg(*tot_aggs)
             result = result.join(F.broadcast(totals), k, "left")
-    for n, (c, d) in ctx1.weighted.items():
-        carry_tables.append(_carried_moments(pass1, k, n, c, d, B))
+    if ctx1.weighted:
+        carry_tables.append(_carried_moments(pass1, k, ctx1.weighted, B))
     for tbl in carry_tables:
         result = result.join(tbl, keyed, "left")
     for n, (c, p) in ctx1.percentiles.items():
