@@ -8,7 +8,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ("breath_train", "breath_test", "late_readings", "fold_predictions", "submission_template")
+TABLES = ("breath_train", "breath_test", "late_readings", "fold_predictions", "submission_template", "pages", "documents")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
