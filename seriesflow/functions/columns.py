@@ -55,23 +55,6 @@ def interactions(
     return df.withColumns({n: F.col(a) * F.col(b) for n, (a, b) in pairs.items()})
 
 
-def filter_rows(df: DataFrame, predicate: Column) -> DataFrame:
-    return df.where(predicate)
-
-
-def drop_columns(df: DataFrame, cols: Iterable[str]) -> DataFrame:
-    return df.drop(*cols)
-
-
-def select_features(
-    df: DataFrame, exclude: Iterable[str] = (), exclude_containing: Iterable[str] = ()
-) -> list[str]:
-    """Feature column names: all but `exclude` and names containing any of
-    `exclude_containing`. Their count is the model width."""
-    ex, sub = set(exclude), tuple(exclude_containing)
-    return [c for c in df.columns if c not in ex and not any(s in c for s in sub)]
-
-
 def ensure_column(df: DataFrame, name: str, default: float = 0.0, dtype: str = "double") -> DataFrame:
     """Adds a constant column only when it is absent."""
     if name in df.columns:
