@@ -12,16 +12,25 @@ from pyspark.sql import DataFrame
 
 from seriesflow.session import work_dir
 
+# has Spark delete the shuffle files of a query once the query has ended
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _open: list[list[str]] = []  # folders made within each `settled` call that is under way
 
 
 def stored(df: DataFrame, job: str) -> DataFrame:
-    """`df` written as Parquet under the shared work folder and read back."""
+    """`df` written as Parquet under the shared work folder and read back. The shuffle
+    files behind it go once it is written, so long jobs hold those of one step at a time."""
     spark = df.sparkSession
     folder = work_dir(spark, job)
     if _open:
         _open[-1].append(folder)
-    df.write.parquet(f"{folder}/table")
+    before = spark.conf.get(FREE_SHUFFLES, None)
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(f"{folder}/table")
+    finally:
+        spark.conf.unset(FREE_SHUFFLES) if before is None else spark.conf.set(FREE_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(f"{folder}/table")
 
 

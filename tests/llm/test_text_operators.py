@@ -246,11 +246,11 @@ def test_similar_lines_within_a_crowded_block_are_linked(spark):
     # all hashes share their first block; lines 4 and 7, 5 and 6 are alike, the outer keys like none
     lines = {k: " ".join(words(12, 100 + k)) for k in range(1, 10)}
     lines[7], lines[6] = lines[4] + "s", "x" + lines[5]
-    texts = spark.createDataFrame([(k, line) for k, line in lines.items()], "doc_id long, text string")
-    letters = dict(zip(lines, repeated_lines.line_hashes(list(lines.values()))[1].tolist()))
-    distinct = [(k, ([77] + [1 << k] * 7, len(line), letters[k]), (k, 0)) for k, line in lines.items()]
-    distinct = spark.createDataFrame(distinct, "key long, hash struct<blocks: array<int>, size: int, letters: array<int>>, first struct<doc_id: long, line: int>")
-    links = {tuple(r) for r in repeated_lines.similar_lines(texts, distinct).collect()}
+    texts = spark.createDataFrame(list(lines.items()), "key long, text string")
+    sketches = dict(zip(lines, repeated_lines.line_hashes(list(lines.values()))[1].tolist()))
+    hashes = [(k, len(line), sketches[k], [77] + [1 << k] * 7) for k, line in lines.items()]
+    hashes = spark.createDataFrame(hashes, "key long, size int, sketch array<long>, blocks array<long>")
+    links = {tuple(r) for r in repeated_lines.links_in_blocks(hashes, texts).collect()}
     assert links == {(4, 7), (5, 6)}
 
 
