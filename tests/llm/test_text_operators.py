@@ -242,6 +242,38 @@ def test_lines_with_letters_changed_throughout_are_removed(spark):
     assert [found[i]["n_removed"] for i in range(300)] == [0] * 150 + [1] * 150
 
 
+def test_edits_between_lines_equal_the_table_of_distances():
+    def distance(x, y):
+        row = list(range(len(y) + 1))
+        for i, a in enumerate(x, 1):
+            before, row[0] = row[0], i
+            for j, b in enumerate(y, 1):
+                before, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, before + (a != b))
+        return row[-1]
+
+    rng = random.Random(8)
+    for _ in range(400):
+        x, y = ("".join(rng.choices("ab\u00e9\U0001f600", k=rng.randint(0, 90))) for _ in range(2))
+        y = rng.choice([y, x[:20] + y[:5] + x[20:], x[3:]])
+        right = distance(x, y)
+        assert repeated_lines.edits_between(x, y, 90) == right
+        assert repeated_lines.edits_between(x, y, right) == right
+        assert not right or repeated_lines.edits_between(x, y, right - 1) >= right
+
+
+def test_a_pair_of_lines_is_compared_once(spark, monkeypatch):
+    line, seen, compare = " ".join(words(40, 8)), [], repeated_lines.alike
+
+    def watched(pairs, lines):
+        seen.extend(tuple(r) for r in pairs.select("a", "b").collect())
+        return compare(pairs, lines)
+
+    monkeypatch.setattr(repeated_lines, "alike", watched)
+    texts = [line, line.replace("a", "e", 1), line + " end", " ".join(words(40, 9))]
+    found = rows(repeated_lines.drop_repeated_lines(documents(spark, texts)))
+    assert len(found) == 4 and seen and len(seen) == len(set(seen))
+
+
 def test_similar_lines_within_a_crowded_block_are_linked(spark):
     # all hashes share their first block; lines 4 and 7, 5 and 6 are alike, the outer keys like none
     lines = {k: " ".join(words(12, 100 + k)) for k in range(1, 10)}
