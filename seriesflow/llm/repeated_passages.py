@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
@@ -22,6 +23,7 @@ from seriesflow.llm.storage import settled, stored
 SPAN = 100  # bytes
 GRAM = 24  # bytes of an anchor
 SEGMENT = 1 << 18  # windows looked at together
+SHARES = 4  # windows are compared in so many shares, by their hash, so that only one lies on disk
 BASE = 0x9E3779B97F4A7C15
 _letters = np.random.default_rng(5).integers(1, 1 << 63, 256, dtype=np.uint64)
 _low = np.uint64((1 << 20) - 1)
@@ -95,15 +97,21 @@ def _stretches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield table.assign(doc_id=np.repeat(part["doc_id"].to_numpy(), [r.shape[1] for r in rows]))
 
 
-def _windows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Every window of the stretches in `open`, by its hash."""
+def _windows(frames: Iterator[pd.DataFrame], share: int) -> Iterator[pd.DataFrame]:
+    """Every window of the stretches in `open` that falls in this share, by its hash."""
     for frame in frames:
-        for doc_id, text, wanted in zip(frame["doc_id"], frame["text"], frame["open"]):
-            needed = np.concatenate([np.arange(x["first"], x["last"] + 1) for x in wanted])
-            for offset, sums in segments(_bytes(text)):
-                at = needed[(needed >= offset) & (needed < offset + len(sums) - SPAN)] - offset
-                hashes = run_hash(sums, at, at + SPAN).view(np.int64)
-                yield pd.DataFrame({"window": hashes, "doc_id": doc_id, "first": at + offset})
+        for start in range(0, len(frame), 100):
+            part, found = frame.iloc[start : start + 100], []
+            for doc_id, text, wanted in zip(part["doc_id"], part["text"], part["open"]):
+                needed = np.concatenate([np.arange(x["first"], x["last"] + 1) for x in wanted])
+                for offset, sums in segments(_bytes(text)):
+                    at = needed[(needed >= offset) & (needed < offset + len(sums) - SPAN)] - offset
+                    hashes = run_hash(sums, at, at + SPAN)
+                    mine = hashes % np.uint64(SHARES) == share
+                    at = at[mine]
+                    found.append(np.stack([hashes[mine].view(np.int64), np.full(len(at), doc_id), at + offset]))
+            if found:
+                yield pd.DataFrame(np.concatenate(found, axis=1).T, columns=["window", "doc_id", "first"])
 
 
 def covered(length: int, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
@@ -127,22 +135,39 @@ def _remove(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"]).astype({"doc_id": "Int64"})
 
 
-def repeated_runs(known: DataFrame) -> DataFrame:
-    """For each doc_id the runs of windows, by first and last start, that came before."""
+def judged_stretches(known: DataFrame) -> DataFrame:
+    """The stretches (doc_id, first, last) that came before as a whole, and those whose
+    windows must be compared one by one (`open`)."""
     found = known.mapInPandas(_stretches, "anchor long, around long, first int, last int, doc_id long")
     place = F.struct("doc_id", "first")
     firsts = found.groupBy("anchor", "around").agg(F.min(F.struct("doc_id", "first", "last")).alias("at"), F.count("*").alias("n"))
     firsts = stored(firsts.select("anchor", "around", "at.*", "n"), "repeated-passages")
     often = firsts.filter("n > 1").select("anchor", "around", F.struct("doc_id", "first").alias("at"))
-    again = found.join(often, ["anchor", "around"]).filter(place != F.col("at")).select("doc_id", "first", "last")
-
+    again = found.join(often, ["anchor", "around"]).filter(place != F.col("at")).select("doc_id", "first", "last", F.lit(False).alias("open"))
+    again = stored(again, "repeated-passages")
     varied = firsts.groupBy("anchor").count().filter("count > 1").select("anchor")
-    unclear = firsts.join(varied, "anchor", "left_semi").groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("open"))
-    windows = stored(known.join(unclear, "doc_id").mapInPandas(_windows, "window long, doc_id long, first int"), "repeated-passages")
+    unclear = firsts.join(varied, "anchor", "left_semi").select("doc_id", "first", "last", F.lit(True).alias("open"))
+    return again.unionByName(unclear)
+
+
+def repeated_windows(texts: DataFrame, share: int) -> DataFrame:
+    """The windows of one share, of those in `open`, that came before."""
+    place = F.struct("doc_id", "first")
+    windows = stored(texts.mapInPandas(partial(_windows, share=share), "window long, doc_id long, first int"), "repeated-passages")
     repeated = windows.groupBy("window").agg(F.min(place).alias("at"), F.count("*").alias("n")).filter("n > 1").drop("n")
-    single = windows.join(repeated, "window").filter(place != F.col("at")).select("doc_id", "first", F.col("first").alias("last"))
+    return windows.join(repeated, "window").filter(place != F.col("at")).select("doc_id", "first", F.col("first").alias("last"))
+
 
-    return again.unionByName(single).groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("again"))
+def repeated_runs(known: DataFrame) -> DataFrame:
+    """For each doc_id the runs of windows, by first and last start, that came before.
+
+    Every step's tables and shuffle files go before the next step starts."""
+    judged = settled(lambda: judged_stretches(known), "repeated-passages")
+    runs = F.collect_list(F.struct("first", "last"))
+    texts = stored(known.join(judged.filter("open").groupBy("doc_id").agg(runs.alias("open")), "doc_id"), "repeated-passages")
+    single = [settled(partial(repeated_windows, texts, share), "repeated-passages") for share in range(SHARES)]
+    again = reduce(DataFrame.unionByName, single, judged.filter("NOT open").drop("open"))
+    return again.groupBy("doc_id").agg(runs.alias("again"))
 
 
 def remove_repeated_passages(documents: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import random
 import string
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -146,6 +147,15 @@ def test_passages_across_segments_match(monkeypatch):
     assert len(whole & cut) > 0.8 * len(whole)  # only stretches at a border are cut
 
 
+def test_windows_are_dealt_into_shares():
+    texts = [" ".join(words(60, 3)), "short"]  # rows may repeat a doc_id with a shorter text
+    frame = pd.DataFrame({"doc_id": 7, "text": texts, "open": [[{"first": 5, "last": 150}]] * 2})
+    shares = [pd.concat(repeated_passages._windows(iter([frame]), i)) for i in range(repeated_passages.SHARES)]
+    assert all(0 < len(share) < 100 for share in shares)
+    assert sorted(pd.concat(shares)["first"]) == list(range(5, 151))
+    assert not list(repeated_passages._windows(iter([frame[1:]]), 0))
+
+
 def test_quality_finds_bad_passages_in_held_out_documents(spark):
     good = [" ".join(words(random.Random(i).randint(60, 400), i)) for i in range(400)]
     bad = [g[: len(g) // 2] + " SPAM!! " * 90 if i % 2 else g for i, g in enumerate(good)]
