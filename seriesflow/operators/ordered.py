@@ -9,6 +9,8 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
@@ -17,6 +19,7 @@ from pyspark.sql import functions as F
 from seriesflow.operators.quantiles import interpolate, usable
 from seriesflow.session import work_dir
 
+RANGES = 1024  # ranges of values that are counted to find quartiles
 TIE = 1e-9  # difference of two distances that counts as none
 
 
@@ -93,24 +96,57 @@ def quartiles_outside_folds(rows: DataFrame, fold: str, columns: Sequence[str],
     """Exact interpolated quartiles of each column over all rows (fold None) and over the rows
     outside each of `k` folds: their number of values, then the 25th, 50th and 75th percentile.
 
-    All come from one sorted scan: the rows outside a fold up to a value are all rows up to it
-    less those of the fold."""
+    Values are first counted by fold in narrow ranges. Only ranges that hold a quartile are
+    sorted: the rows outside a fold up to a value are all rows up to it less those of the fold."""
+    spark = rows.sparkSession
+    path = f"{work_dir(spark, 'fold_quartiles')}/rows"
+    values = rows.where(F.col(fold).between(0, k - 1)).select(F.col(fold).cast("int").alias("_fold"), *[usable(c).alias(c) for c in columns])
+    values.write.parquet(path)
+    values = spark.read.schema(values.schema).parquet(path)
+    cuts = values.approxQuantile(list(columns), [i / RANGES for i in range(1, RANGES)], 1 / RANGES)
+    place = {c: _range_of(np.unique(at)) for c, at in zip(columns, cuts)}
+    places = F.inline(F.array(*[F.struct(F.lit(c).alias("column"), F.when(F.col(c).isNotNull(), place[c](c)).alias("range")) for c in columns]))
+    inside = {c: np.zeros((RANGES, k), dtype=np.int64) for c in columns}
+    for r in values.select("_fold", places).where("range IS NOT NULL").groupBy("column", "range", "_fold").agg(F.count("*").alias("n")).collect():
+        inside[r["column"]][r["range"], r["_fold"]] = r["n"]
+
+    outside = {(c, f): n.sum(axis=1) - (0 if f is None else n[:, f]) for c, n in inside.items() for f in (None, *range(k))}
+    size = {key: int(n.sum()) for key, n in outside.items()}
+    wanted = {key: sorted({r for p in (0.25, 0.5, 0.75) for r in (math.floor(p * (n - 1)), math.ceil(p * (n - 1)))}) for key, n in size.items() if n}
+    holds = {key: np.searchsorted(outside[key].cumsum(), ranks, side="right") for key, ranks in wanted.items()}
+    sort = {c: sorted({int(i) for (column, _), at in holds.items() if column == c for i in at}) for c in columns}
+
+    near = values.select("_fold", *[F.when(F.col(c).isNotNull() & place[c](c).isin(sort[c]), F.col(c)).alias(c) for c in columns])
     names = [f"f{i}" for i in range(k)]
-    counts = value_counts(rows, columns, {n: (F.col(fold) == i).cast("long") for i, n in enumerate(names)}).where("value IS NOT NULL")
-    run, totals = _running_counts(counts, names)
+    counts = value_counts(near, columns, {n: (F.col("_fold") == i).cast("long") for i, n in enumerate(names)}).where("value IS NOT NULL")
+    run, _ = _running_counts(counts, names)
     every = sum((F.col(f"{n}_upto") for n in names), F.lit(0))
     upto = {None: every} | {i: every - F.col(f"{n}_upto") for i, n in enumerate(names)}
-    size = {(c, f): sum(v for n, v in totals.get(c, {}).items() if n in names and n != f"f{f}") for c in columns for f in upto}
-    wanted = {key: sorted({r for p in (0.25, 0.5, 0.75) for r in (math.floor(p * (n - 1)), math.ceil(p * (n - 1)))}) for key, n in size.items() if n}
-    picks = [F.min(F.when((F.col("column") == c) & (upto[f] > r), F.col("value"))).alias(f"{c}|{f}|{r}") for (c, f), ranks in wanted.items() for r in ranks]
+    picks = []
+    for (c, f), ranks in wanted.items():
+        left_out = outside[c, f].copy()
+        left_out[sort[c]] = 0
+        for r, i in zip(ranks, holds[c, f]):
+            reached = (F.col("column") == c) & (upto[f] > r - int(left_out[:i].sum()))
+            picks.append(F.min(F.when(reached, F.col("value"))).alias(f"{c}|{f}|{r}"))
     at = run.agg(*picks).first().asDict() if picks else {}
     found = {}
     for (c, f), n in size.items():
-        places = [p * (n - 1) for p in (0.25, 0.5, 0.75)]
-        found[c, f] = n, [interpolate(p, at[f"{c}|{f}|{math.floor(p)}"], at[f"{c}|{f}|{math.ceil(p)}"]) if n else None for p in places]
+        spots = [p * (n - 1) for p in (0.25, 0.5, 0.75)]
+        found[c, f] = n, [interpolate(p, at[f"{c}|{f}|{math.floor(p)}"], at[f"{c}|{f}|{math.ceil(p)}"]) if n else None for p in spots]
     return found
 
 
+def _range_of(cuts: np.ndarray):
+    """A function of a column: how many of the sorted `cuts` lie at or below each value."""
+
+    @F.pandas_udf("int")
+    def place(values: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(cuts, values.to_numpy(dtype=float), side="right"))
+
+    return place
+
+
 def snap_to_levels(rows: DataFrame, row_id: str, value: str, levels: DataFrame) -> DataFrame:
     """`row_id` and `value` moved to the nearest value of `levels`, a table with one column. The
     lower one wins if both are as near. Null and NaN stay null, as does every value if there are

@@ -81,6 +81,18 @@ def test_quartiles_outside_each_fold_equal_separate_fits(spark, small_dir):
         assert np.allclose([r.n_rows, r.all_median, r.all_scale, r.fold_median, r.fold_scale, r.median_shift, r.scale_ratio], want)
 
 
+def test_only_values_near_a_quartile_are_sorted(spark, monkeypatch):
+    rows = spark.range(20000).selectExpr("CAST(id % 3 AS int) AS fold", "CAST(id * 7919 % 20011 AS double) AS v", "CAST(id % 2 AS double) AS w")
+    in_order, sizes = ordered.running_totals, []
+    monkeypatch.setattr(ordered, "running_totals", lambda df, *rest: sizes.append(df.count()) or in_order(df, *rest))
+    found = ordered.quartiles_outside_folds(rows, "fold", ["v", "w"], 3)
+    table = rows.toPandas()
+    for (column, fold), (n, quartiles) in found.items():
+        kept = table[column][table.fold != fold]
+        assert n == len(kept) and np.allclose(quartiles, np.quantile(kept, [0.25, 0.5, 0.75]))
+    assert len(found) == 8 and sum(sizes) < 2000
+
+
 def test_quartiles_of_folds_without_rows(spark):
     rows = spark.createDataFrame([(1, 2.0), (1, 4.0), (1, None), (1, float("nan"))], "fold int, v double")
     found = ordered.quartiles_outside_folds(rows, "fold", ["v"], 3)
