@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from seriesflow.functions.encoding import decimal_text
 from seriesflow.jobs import encoding as J
 from seriesflow.jobs import readings as R
+from seriesflow.operators.quantiles import exact_percentiles
+from seriesflow.spec import Layout
 from tests.compare import check_against_sql, duck
 
 CASES = [
@@ -62,3 +64,15 @@ def test_downcast_half_precision_matches_numpy(spark, small_dir):
         want = src[c].to_numpy().astype(np.float16 if plan[c] else np.float32).astype(np.float32)
         have = got[c].to_numpy().astype(np.float32)
         assert np.array_equal(want, have, equal_nan=True), c
+
+
+def test_large_groups_are_not_gathered_by_key(spark, capsys):
+    rows = spark.range(5000).selectExpr("id % 2 AS g", "id AS v").union(spark.range(11).selectExpr("5L", "id"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = exact_percentiles(rows, ["g"], "v", [0.5], ["m"], Layout(direct_quantile_rows=1000))
+        found.explain()
+        assert sorted(map(tuple, found.collect())) == [(0, 2499.0), (1, 2500.0), (5, 5.0)]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" not in capsys.readouterr().out
