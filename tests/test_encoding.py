@@ -76,3 +76,11 @@ def test_large_groups_are_not_gathered_by_key(spark, capsys):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "SortMergeJoin" not in capsys.readouterr().out
+
+
+def test_scaling_with_columns_above_the_in_memory_limit(spark, small_dir):
+    spark.conf.set("seriesflow.layout.direct_quantile_rows", "1000")
+    try:
+        check_against_sql(J.apply_robust_scaler(spark, small_dir), small_dir, J.APPLY_ROBUST_SCALER_SQL, ["id"])
+    finally:
+        spark.conf.unset("seriesflow.layout.direct_quantile_rows")
