@@ -15,15 +15,15 @@ from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seriesflow.llm.storage import settled, stored
 
 SPAN = 100  # bytes
-GRAM = 24  # bytes of an anchor
+GRAM = 40  # bytes of an anchor: longer ones recur less in other surroundings, but more are needed
 SEGMENT = 1 << 18  # windows looked at together
-SHARES = 4  # windows are compared in so many shares, by their hash, so that only one lies on disk
+SHARES = 2  # windows are compared in so many shares, by their hash, so that only one lies on disk
 BASE = 0x9E3779B97F4A7C15
 _letters = np.random.default_rng(5).integers(1, 1 << 63, 256, dtype=np.uint64)
 _low = np.uint64((1 << 20) - 1)
@@ -65,9 +65,8 @@ def stretches(data: bytes) -> np.ndarray:
     found = []
     for offset, sums in segments(data):
         n = len(sums) - SPAN  # windows
-        at = np.arange(n + SPAN - GRAM)
-        grams = run_hash(sums, at, at + GRAM)
-        least = (grams & ~_low) | at.astype(np.uint64)
+        grams = _mixed((sums[GRAM:] - sums[:-GRAM]) * _down[: n + SPAN - GRAM])
+        least = (grams & ~_low) | np.arange(len(grams), dtype=np.uint64)
         width = 1
         while 2 * width <= SPAN - GRAM + 1:
             least = np.minimum(least[:-width], least[width:])
@@ -75,7 +74,7 @@ def stretches(data: bytes) -> np.ndarray:
         rest = SPAN - GRAM + 1 - width
         least = np.minimum(least[: n], least[rest : rest + n])
         anchor = (least & _low).astype(np.int64)
-        first = np.concatenate([[0], np.flatnonzero(np.diff(anchor)) + 1])
+        first = np.append(0, np.flatnonzero(anchor[1:] != anchor[:-1]) + 1)
         last = np.append(first[1:] - 1, n - 1)
         anchor = anchor[first]
         shape = ((anchor - first) * 128 + last - first).astype(np.uint64)
@@ -127,23 +126,32 @@ def _remove(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = []
         for doc_id, text, again in zip(frame["doc_id"], frame["text"], frame["again"]):
             data = np.frombuffer(_bytes(text), dtype=np.uint8)
-            again = [] if again is None else again
-            gone = covered(len(data), np.array([x["first"] for x in again], dtype=int), np.array([x["last"] + SPAN for x in again], dtype=int))
+            again = np.empty(0, dtype=np.int64) if again is None else np.asarray(again, dtype=np.int64)
+            gone = covered(len(data), again >> 32, (again & 0xFFFFFFFF) + SPAN)
             spans = np.count_nonzero(np.diff(np.concatenate([[False], gone]).astype(np.int8)) == 1)
             kept = data[~gone].tobytes()
             rows.append((doc_id, len(data), int(gone.sum()), spans, hashlib.sha256(kept).hexdigest(), kept))
         yield pd.DataFrame(rows, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"]).astype({"doc_id": "Int64"})
 
 
+def _place() -> Column:
+    """A window's document and start as one number, in the order of both. Spark finds the
+    smallest number of a group without sorting, which it can't for a struct."""
+    return F.col("doc_id").cast("decimal(19,0)") * F.lit(1 << 32) + F.col("first")
+
+
 def judged_stretches(known: DataFrame) -> DataFrame:
     """The stretches (doc_id, first, last) that came before as a whole, and those whose
     windows must be compared one by one (`open`)."""
     found = known.mapInPandas(_stretches, "anchor long, around long, first int, last int, doc_id long")
-    place = F.struct("doc_id", "first")
-    firsts = found.groupBy("anchor", "around").agg(F.min(F.struct("doc_id", "first", "last")).alias("at"), F.count("*").alias("n"))
-    firsts = stored(firsts.select("anchor", "around", "at.*", "n"), "repeated-passages")
-    often = firsts.filter("n > 1").select("anchor", "around", F.struct("doc_id", "first").alias("at"))
-    again = found.join(often, ["anchor", "around"]).filter(place != F.col("at")).select("doc_id", "first", "last", F.lit(False).alias("open"))
+    # equal stretches are equally long
+    least = [F.min("doc_id").alias("doc_id"), F.min(_place()).alias("at"), F.min(F.col("last") - F.col("first")).alias("more")]
+    firsts = found.groupBy("anchor", "around").agg(*least, F.count("*").alias("n"))
+    first = (F.col("at") - F.col("doc_id").cast("decimal(19,0)") * F.lit(1 << 32)).cast("int")
+    firsts = firsts.select("anchor", "around", "doc_id", first.alias("first"), (first + F.col("more")).alias("last"), "n")
+    firsts = stored(firsts, "repeated-passages")
+    often = firsts.filter("n > 1").select("anchor", "around", _place().alias("at"))
+    again = found.join(often, ["anchor", "around"]).filter(_place() != F.col("at")).select("doc_id", "first", "last", F.lit(False).alias("open"))
     again = stored(again, "repeated-passages")
     varied = firsts.groupBy("anchor").count().filter("count > 1").select("anchor")
     unclear = firsts.join(varied, "anchor", "left_semi").select("doc_id", "first", "last", F.lit(True).alias("open"))
@@ -152,22 +160,23 @@ def judged_stretches(known: DataFrame) -> DataFrame:
 
 def repeated_windows(texts: DataFrame, share: int) -> DataFrame:
     """The windows of one share, of those in `open`, that came before."""
-    place = F.struct("doc_id", "first")
     windows = stored(texts.mapInPandas(partial(_windows, share=share), "window long, doc_id long, first int"), "repeated-passages")
-    repeated = windows.groupBy("window").agg(F.min(place).alias("at"), F.count("*").alias("n")).filter("n > 1").drop("n")
-    return windows.join(repeated, "window").filter(place != F.col("at")).select("doc_id", "first", F.col("first").alias("last"))
+    repeated = windows.groupBy("window").agg(F.min(_place()).alias("at"), F.count("*").alias("n")).filter("n > 1").drop("n")
+    return windows.join(repeated, "window").filter(_place() != F.col("at")).select("doc_id", "first", F.col("first").alias("last"))
 
 
 def repeated_runs(known: DataFrame) -> DataFrame:
-    """For each doc_id the runs of windows, by first and last start, that came before.
+    """For each doc_id the runs of windows that came before, as numbers: the first start in the
+    upper 32 bits, the last one in the lower.
 
     Every step's tables and shuffle files go before the next step starts."""
     judged = settled(lambda: judged_stretches(known), "repeated-passages")
-    runs = F.collect_list(F.struct("first", "last"))
-    texts = stored(known.join(judged.filter("open").groupBy("doc_id").agg(runs.alias("open")), "doc_id"), "repeated-passages")
+    unclear = judged.filter("open").groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("open"))
+    texts = stored(known.join(unclear, "doc_id"), "repeated-passages")
     single = [settled(partial(repeated_windows, texts, share), "repeated-passages") for share in range(SHARES)]
     again = reduce(DataFrame.unionByName, single, judged.filter("NOT open").drop("open"))
-    return again.groupBy("doc_id").agg(runs.alias("again"))
+    run = F.shiftleft(F.col("first").cast("long"), 32) + F.col("last")
+    return again.groupBy("doc_id").agg(F.collect_list(run).alias("again"))
 
 
 def remove_repeated_passages(documents: DataFrame) -> DataFrame:

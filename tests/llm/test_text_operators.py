@@ -156,6 +156,17 @@ def test_windows_are_dealt_into_shares():
     assert not list(repeated_passages._windows(iter([frame[1:]]), 0))
 
 
+def test_first_places_are_found_without_sorting(spark):
+    ids = [-(2**63), -1, 0, 2**40, 2**63 - 1]
+    docs = spark.createDataFrame([(i, BASE) for i in reversed(ids)], "doc_id long, text string")
+    found = rows(repeated_passages.remove_repeated_passages(docs))
+    assert {i: r["n_removed"] for i, r in found.items()} == {i: 0 if i == ids[0] else len(BASE) for i in ids}
+    places = spark.range(10).select(F.col("id").alias("doc_id"), F.lit(3).alias("first"), (F.col("id") % 2).alias("window"))
+    least = places.groupBy("window").agg(F.min(repeated_passages._place()))
+    plan = least._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "Sort" not in plan
+
+
 def test_quality_finds_bad_passages_in_held_out_documents(spark):
     good = [" ".join(words(random.Random(i).randint(60, 400), i)) for i in range(400)]
     bad = [g[: len(g) // 2] + " SPAM!! " * 90 if i % 2 else g for i, g in enumerate(good)]
