@@ -46,10 +46,10 @@ def cycle_inputs(cycles: DataFrame) -> DataFrame:
     src = cycles.withColumns({"_valid": valid, "u_in": F.when(valid, F.col("u_in")).otherwise(0.0)})
 
     def build(ctx, rows):
-        rows = rows.withColumn("_t0", F.when(ctx.step == 1, F.col("time_step")))
-        rows = ctx.prefix(rows, "_begin", "_t0", "max")
-        rows = rows.withColumn("_part", F.col("u_in") * F.coalesce(F.col("time_step") - ctx.lag("time_step", 1), F.lit(0.0)))
-        return ctx.prefix(rows, "volume", "_part").withColumn("age", F.col("time_step") - F.col("_begin"))
+        part = F.col("u_in") * F.coalesce(F.col("time_step") - ctx.lag("time_step", 1), F.lit(0.0))
+        rows = rows.withColumns({"_t0": F.when(ctx.step == 1, F.col("time_step")), "_part": part})
+        rows = rows.withColumns({**ctx.prefix("_begin", "_t0", "max"), **ctx.prefix("volume", "_part")})
+        return rows.withColumn("age", F.col("time_step") - F.col("_begin"))
 
     rows = run_series(src, CYCLE, build, ["breath_id", "R", "C", "u_in", "u_out", "pressure", "_valid", "age", "volume"])
     stiff = F.coalesce(F.try_divide(F.lit(1.0), F.col("C").cast("double")), F.lit(0.0))

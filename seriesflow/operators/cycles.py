@@ -22,8 +22,8 @@ def split_cycles(df: DataFrame, flag: str = "u_out", spec: SeriesSpec = BREATH,
         starts = (ctx.step == 1) | ((F.col(flag) == 0) & (ctx.lag(flag, 1) == 1))
         first = F.struct(F.col(STEP).alias("step"), F.col(spec.row_id).alias("id"), F.col(spec.time).alias("time"))
         rows = rows.withColumns({"_starts": F.when(starts, 1), "_start": F.when(starts, first)})
-        rows = ctx.prefix(rows, "_cycle", "_starts", "sum")
-        return ctx.prefix(rows, "_first", "_start", "max")  # the latest start so far
+        # the latest start so far
+        return rows.withColumns({**ctx.prefix("_cycle", "_starts", "sum"), **ctx.prefix("_first", "_start", "max")})
 
     rows = run_series(df, spec, build, [*values, "_cycle", "_first"], layout)
     time = F.when(F.col("_cycle") == 1, F.col(spec.time)).otherwise(F.col(spec.time) - F.col("_first.time"))
