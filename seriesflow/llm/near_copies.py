@@ -30,6 +30,7 @@ WORDS = 5
 REGISTERS = 128
 BAND = 4  # registers of 16 bits, so that a band is one 64-bit number
 BASE, RATE = 1.001, 20.0
+REMEMBERED = 1 << 17  # words; rarer ones cost less to hash again than to hold in every task
 LEAST = 0.85  # similarity of a link, unless another is asked for
 
 _random = np.random.default_rng(20)
@@ -39,10 +40,10 @@ _PLACES = _random.integers(0, 1 << 63, WORDS + 1, dtype=np.uint64) * np.uint64(2
 
 
 class WordCodes(dict):
-    """A 64-bit hash for each word, remembered once worked out."""
+    """A 64-bit hash for each word; up to REMEMBERED of them are held."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 1_000_000:
+        if len(self) >= REMEMBERED:
             self.clear()
         self[word] = code = xxhash.xxh64_intdigest(word)
         return code
